@@ -14,6 +14,8 @@ values, and the overall common word is the most frequent word of all posts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,13 +56,15 @@ def facts(users: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 
-def profiles(users: DataFrame) -> DataFrame:
-    """One flat profile per user record, keyed by ``line_no``."""
-    parted = W.by_user(users)
-    counts = W.user_word_counts(W.tokenize(parted))
-    lists = W.top_word_lists(W.user_top_words(counts))
-    return parted.join(lists, "line_no", "left").select(
-        "line_no",
+def profiles(users: DataFrame, key: Sequence[str] = W.KEY) -> DataFrame:
+    """One flat profile per user record, keyed by ``key`` (``line_no`` for the
+    user file, ``file_name, line_no`` for raw deliveries)."""
+    key = list(key)
+    parted = W.by_user(users, key)
+    counts = W.user_word_counts(W.tokenize(parted, key), key)
+    lists = W.top_word_lists(W.user_top_words(counts, key), key)
+    return parted.join(lists, key, "left").select(
+        *key,
         full_name().alias("full_name"),
         post_count().alias("post_count"),
         F.coalesce("most_common_word_in_posts", F.array().cast("array<string>")).alias(

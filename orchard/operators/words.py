@@ -14,6 +14,8 @@ very common word is pre-summed in every task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +25,20 @@ from orchard.operators.frequency import modes
 _POS_BITS = 32
 
 
-def by_user(users: DataFrame) -> DataFrame:
-    """Users hash-partitioned by ``line_no`` (the shuffle that spreads one
+KEY = ("line_no",)
+
+
+def by_user(users: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """Users hash-partitioned by their key (the shuffle that spreads one
     large input file over all tasks and co-locates every per-user step)."""
-    return users.repartition("line_no")
+    return users.repartition(*key)
 
 
-def tokenize(users: DataFrame) -> DataFrame:
-    """``line_no, post_pos, word_pos, word``: one row per word occurrence."""
-    posts = users.select("line_no", F.posexplode("posts").alias("post_pos", "p"))
+def tokenize(users: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """``key..., post_pos, word_pos, word``: one row per word occurrence."""
+    posts = users.select(*key, F.posexplode("posts").alias("post_pos", "p"))
     return posts.select(
-        "line_no",
+        *key,
         "post_pos",
         F.posexplode(words(F.col("p.post"))).alias("word_pos", "word"),
     )
@@ -45,13 +50,13 @@ def _pack(post_pos: str, word_pos: str):
     return F.shiftleft(F.col(post_pos).cast("bigint"), _POS_BITS) + F.col(word_pos)
 
 
-def user_word_counts(tokens: DataFrame) -> DataFrame:
-    """``line_no, word, n, first_post_pos, first_word_pos``."""
-    counts = tokens.groupBy("line_no", "word").agg(
+def user_word_counts(tokens: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """``key..., word, n, first_post_pos, first_word_pos, first_pos``."""
+    counts = tokens.groupBy(*key, "word").agg(
         F.count(F.lit(1)).alias("n"), F.min(_pack("post_pos", "word_pos")).alias("first_pos")
     )
     return counts.select(
-        "line_no",
+        *key,
         "word",
         "n",
         F.shiftright("first_pos", _POS_BITS).cast("int").alias("first_post_pos"),
@@ -60,19 +65,19 @@ def user_word_counts(tokens: DataFrame) -> DataFrame:
     )
 
 
-def user_top_words(word_counts: DataFrame) -> DataFrame:
-    """``line_no, word, n, tie_rank, first_pos``: each user's words tied for
+def user_top_words(word_counts: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """``key..., word, n, tie_rank, first_pos``: each user's words tied for
     that user's highest count, ranked by first appearance."""
-    return modes(word_counts, ["line_no"], [F.col("first_pos")]).select(
-        "line_no", "word", "n", F.col("tie_rank").cast("int"), "first_pos"
+    return modes(word_counts, list(key), [F.col("first_pos")]).select(
+        *key, "word", "n", F.col("tie_rank").cast("int"), "first_pos"
     )
 
 
-def top_word_lists(top_words: DataFrame) -> DataFrame:
-    """``line_no, most_common_word_in_posts``: the tied words as an array in
+def top_word_lists(top_words: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """``key..., most_common_word_in_posts``: the tied words as an array in
     first-appearance order (users without words have no row)."""
     pairs = F.sort_array(F.collect_list(F.struct("tie_rank", "word")))
-    return top_words.groupBy("line_no").agg(
+    return top_words.groupBy(*key).agg(
         F.transform(pairs, lambda s: s["word"]).alias("most_common_word_in_posts")
     )
 

@@ -13,6 +13,8 @@ before the shuffle instead of landing on one reducer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,25 +30,37 @@ def _zero() -> Column:
     return F.lit(0).cast(MONEY)
 
 
-def parse_sales(raw: DataFrame) -> DataFrame:
-    """Typed sales columns next to the raw text, plus ``reason``: the first
-    field (product_id, sale_date, sale_price, quantity) that does not parse,
-    or null when the line is valid."""
-    typed = raw.select(
-        *[F.col(c).alias(f"raw_{c}") for c in sf.SALES_FIELDS],
-        *LOAD_COLUMNS,
-        *[sf.PARSERS[c](c).alias(c) for c in sf.SALES_FIELDS],
-    )
+def parse_sales(
+    raw: DataFrame, keep: Sequence[str] = LOAD_COLUMNS, raw_text: bool = True
+) -> DataFrame:
+    """Typed sales columns, the ``keep`` columns, the original text as
+    ``raw_<field>`` when ``raw_text``, and ``reason``: the first field
+    (product_id, sale_date, sale_price, quantity) that does not parse, or null
+    when the line is valid.
+
+    The parsed fields come out of a one-row generator.  Catalyst cannot push a
+    filter on them below it, so the validity filter reads the parsed values
+    instead of re-running every parse expression (it halves the cost of a
+    parse-and-filter pass).  Columns are not pruned through the generator,
+    which is why callers name the columns they keep.
+    """
+    fields = [sf.PARSERS[c](c).alias(c) for c in sf.SALES_FIELDS]
+    if raw_text:
+        fields += [F.col(c).alias(f"raw_{c}") for c in sf.SALES_FIELDS]
+    fields += [F.col(c) for c in keep]
+    typed = raw.select(F.inline(F.array(F.struct(*fields))))
     reason = F.lit(None).cast("string")
     for c in reversed(sf.SALES_FIELDS):
         reason = F.when(F.col(c).isNull(), F.lit(c)).otherwise(reason)
     return typed.withColumn("reason", reason)
 
 
-def valid_sales(raw: DataFrame) -> DataFrame:
-    """Typed rows of the lines whose four fields parse, repeats kept."""
-    parsed = parse_sales(raw)
-    return parsed.where(F.col("reason").isNull()).select(*TYPED_COLUMNS, *LOAD_COLUMNS)
+def valid_sales(raw: DataFrame, keep: Sequence[str] = LOAD_COLUMNS) -> DataFrame:
+    """Typed rows of the lines whose four fields parse, repeats kept, with the
+    ``keep`` load columns (pass ``()`` when only the sale itself matters, so
+    the scan skips them)."""
+    parsed = parse_sales(raw, keep, raw_text=False)
+    return parsed.where(F.col("reason").isNull()).select(*TYPED_COLUMNS, *keep)
 
 
 def quarantined_sales(raw: DataFrame) -> DataFrame:
@@ -214,7 +228,7 @@ def duplicate_product_ids(products: DataFrame) -> DataFrame:
 
 def sales_load_audit(raw: DataFrame) -> DataFrame:
     """Per delivery of a file: all rows, valid and rejected rows, and revenue."""
-    parsed = parse_sales(raw)
+    parsed = parse_sales(raw, ("file_name", "landed_at"), raw_text=False)
     valid = F.col("reason").isNull()
     return parsed.groupBy("file_name", "landed_at").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -203,6 +203,7 @@ def export_parsed_sales(spark: SparkSession, tables_dir: str, out_dir: str | Non
     are split from that one pass."""
     out = _out(spark, out_dir, "sales")
     parsed = revenue.parse_sales(tables.product_sales(spark, tables_dir))
+    parsed = parsed.persist()
     sales_path, quarantine_path = os.path.join(out, "sales"), os.path.join(out, "quarantine")
     valid = parsed.where(F.col("reason").isNull()).select(*revenue.TYPED_COLUMNS, *revenue.LOAD_COLUMNS)
     bad = parsed.where(F.col("reason").isNotNull()).select(
@@ -210,6 +211,7 @@ def export_parsed_sales(spark: SparkSession, tables_dir: str, out_dir: str | Non
     )
     valid.write.mode("overwrite").parquet(sales_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
+    parsed.unpersist()
     return spark.read.schema(TYPED_SALES_SCHEMA).parquet(sales_path)
 
 
@@ -222,14 +224,14 @@ def export_sales_quarantine(spark: SparkSession, tables_dir: str, out_dir: str |
 def export_top_products(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the top three products to a new folder (fails if it exists)."""
     out = _out(spark, out_dir, "top_products")
-    sales = revenue.valid_sales(tables.product_sales(spark, tables_dir))
+    sales = revenue.valid_sales(tables.product_sales(spark, tables_dir), keep=())
     sinks.write_new_folder(revenue.top_products(sales, 3).coalesce(1), out)
     return sinks.read_json_records(spark, out, TOP_PRODUCTS_SCHEMA)
 
 
 def _export_report(spark, tables_dir, out_dir, semantics) -> DataFrame:
     out = _out(spark, out_dir, f"top_product_report_{semantics}")
-    sales = revenue.valid_sales(tables.product_sales(spark, tables_dir))
+    sales = revenue.valid_sales(tables.product_sales(spark, tables_dir), keep=())
     report = revenue.top_product_report(sales, tables.products(spark, tables_dir), 3, semantics)
     sinks.write_new_folder(report.coalesce(1), out)
     return sinks.read_json_records(spark, out, TOP_PRODUCT_REPORT_SCHEMA)
@@ -274,7 +276,7 @@ def run_all_reports(spark: SparkSession, tables_dir: str, out_dir: str | None =
     summary = U.user_summary(users, "documented")
     sinks.write_json_records(sinks.nest_summary(summary).coalesce(1), path["user_summary"])
 
-    sales = revenue.valid_sales(tables.product_sales(spark, tables_dir))
+    sales = revenue.valid_sales(tables.product_sales(spark, tables_dir), keep=())
     catalog = tables.products(spark, tables_dir)
     sinks.write_new_folder(revenue.top_products(sales, 3).coalesce(1), path["top_products"])
     report = revenue.top_product_report(sales, catalog, 3, "documented")

@@ -13,11 +13,12 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue.valid_sales(_raw(spark, tables_dir))
+    """Valid sales without load metadata (the scan skips those columns)."""
+    return revenue.valid_sales(_raw(spark, tables_dir), keep=())
 
 
 def parse_sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _valid(spark, tables_dir)
+    return revenue.valid_sales(_raw(spark, tables_dir))
 
 
 def sales_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def dedupe_redelivered_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deduplicated_revenue_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = dedupe.first_delivery_lines(_raw(spark, tables_dir))
-    return revenue.revenue_by_product(revenue.valid_sales(lines))
+    return revenue.revenue_by_product(revenue.valid_sales(lines, keep=()))
 
 
 def approx_distinct_products_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:

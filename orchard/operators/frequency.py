@@ -31,7 +31,7 @@ def modes(
     keys: Sequence[str],
     order: Sequence[Column],
     n: str = "n",
-    rank_col: str = "tie_rank",
+    rank_col: str | None = "tie_rank",
 ) -> DataFrame:
     """Rows of ``counts`` whose ``n`` is the highest of their group, numbered
     1.. by ``order`` in ``rank_col``.
@@ -40,7 +40,8 @@ def modes(
     keys; Catalyst adds a ``WindowGroupLimit`` before the shuffle so only each
     task's local leaders travel.  Without keys there is a single group, so the
     maximum comes from a scalar subquery and the ties are numbered with a
-    range-partitioned row number rather than a one-partition window.
+    range-partitioned row number rather than a one-partition window.  With
+    ``rank_col=None`` the ties are returned unnumbered.
     """
     if keys:
         # The rank filter and the tie numbering are separate windows: a rank
@@ -49,19 +50,28 @@ def modes(
         # no second shuffle).
         by_count = Window.partitionBy(*keys).orderBy(F.desc(n))
         tied = counts.withColumn("__rank", F.rank().over(by_count)).where(F.col("__rank") == 1)
+        if rank_col is None:
+            return tied.drop("__rank")
         by_order = Window.partitionBy(*keys).orderBy(*order)
         return tied.withColumn(rank_col, F.row_number().over(by_order)).drop("__rank")
-    top = counts.agg(F.max(n)).scalar()
-    return global_row_number(counts.where(F.col(n) == top), list(order), rank_col)
+    # The maximum reads every column (a struct led by the count), so its plan
+    # below the final aggregate is identical to the filtered query's and the
+    # shuffle that builds ``counts`` runs once and is reused by both.
+    everything = F.struct(F.col(n), *[F.col(c) for c in counts.columns if c != n])
+    top = counts.agg(F.max(everything).alias("__m")).select(f"__m.{n}").scalar()
+    tied = counts.where(F.col(n) == top)
+    if rank_col is None:
+        return tied
+    return global_row_number(tied, list(order), rank_col)
 
 
 def mode_lists(
-    tied: DataFrame, keys: Sequence[str], value: str, rank_col: str = "tie_rank", out: str = "modes"
+    tied: DataFrame, keys: Sequence[str], value: str, order: Sequence[str], out: str = "modes"
 ) -> DataFrame:
     """Fold a mode table into one row per group holding the tied values as an
-    array in tie order."""
-    pairs = F.sort_array(F.collect_list(F.struct(F.col(rank_col), F.col(value).alias("v"))))
-    return tied.groupBy(*keys).agg(F.transform(pairs, lambda s: s["v"]).alias(out))
+    array, ordered by the ``order`` columns (first seen first)."""
+    pairs = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(value).alias("__v"))))
+    return tied.groupBy(*keys).agg(F.transform(pairs, lambda s: s["__v"]).alias(out))
 
 
 def first_mode(counts: DataFrame, value: str, order: Sequence[Column], n: str = "n") -> Column:

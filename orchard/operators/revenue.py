@@ -133,26 +133,25 @@ def top_product_report(
     the revenue of the best day only.  One row per catalog row of a top
     product: none when the catalog lacks it, two when it is listed twice.
 
-    Sales are aggregated once by product and day; lifetime totals and the best
-    day are both derived from that one aggregate (the plan reuses its shuffle),
-    and the best-day search only looks at the k winners, which are broadcast
-    (k rows).
+    One pass over the sales: totals by product and day, then one window per
+    product giving both its lifetime revenue and its best day, then the k
+    leaders (each task keeps only its own k before the final merge).  The
+    catalog join broadcasts those k rows.
     """
     if semantics not in ("documented", "as_coded"):
         raise ValueError(f"unknown semantics {semantics!r}")
-    daily = revenue_by_product_day(sales)
-    lifetime = daily.groupBy("product_id").agg(F.sum("revenue").cast(MONEY).alias("revenue"))
-    top = _top_by_revenue(lifetime, k)
-    best = best_days(daily.join(F.broadcast(top.select("product_id")), "product_id", "left_semi"))
+    per_product = best_day_per_product(sales)
+    top = top_k(per_product, k, [F.desc("lifetime_revenue"), F.asc_nulls_last("product_id")])
     amount = "lifetime_revenue" if semantics == "documented" else "best_day_revenue"
-    named = F.broadcast(best.join(top.select("product_id", "rank"), "product_id")).join(
-        products, "product_id"
-    )
-    return named.orderBy("rank").select(
-        "product_id",
-        "product_name",
-        F.col(amount).alias("cumulative_revenue_amount"),
-        F.col("best_date").alias("most_revenue_date"),
+    return (
+        F.broadcast(top)
+        .join(products, "product_id")
+        .select(
+            "product_id",
+            "product_name",
+            F.col(amount).alias("cumulative_revenue_amount"),
+            F.col("best_date").alias("most_revenue_date"),
+        )
     )
 
 
@@ -170,12 +169,22 @@ def product_revenue_report(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
-    """Revenue, units, lines and distinct products of every sale day."""
-    return sales.groupBy("sale_date").agg(
+    """Revenue, units, lines and distinct products of every sale day.
+
+    Two plain aggregates (by day and product, then by day) instead of a
+    distinct count next to sums, which Catalyst would plan as an ``Expand``
+    doubling every input row before the first shuffle.
+    """
+    per_product = sales.groupBy("sale_date", "product_id").agg(
         F.sum(line_revenue()).alias("revenue"),
-        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("quantity").alias("units"),
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("product_id").alias("products"),
+    )
+    return per_product.groupBy("sale_date").agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.count(F.lit(1)).alias("products"),
     )
 
 

@@ -298,15 +298,17 @@ def user_summary(users: DataFrame, semantics: str = "documented") -> DataFrame:
     parted = W.by_user(users.select("line_no", "posts"))
     counts = W.user_word_counts(W.tokenize(parted))
     if semantics == "documented":
-        tied_words = W.mode_of_user_top_words(W.user_top_words(counts))
+        tied_words = W.mode_of_user_top_words(W.user_top_words(counts), ranked=False)
+        word_order = ["first_line", "first_rank"]
     else:
-        tied_words = W.corpus_top_words(W.corpus_word_counts(counts))
-    overall = mode_lists(tied_words.withColumn("k", F.lit(1)), ["k"], "word").select("modes").scalar()
+        tied_words = W.corpus_top_words(W.corpus_word_counts(counts), ranked=False)
+        word_order = ["first_line", "first_pos"]
+    overall = mode_lists(tied_words, [], "word", word_order).select("modes").scalar()
 
     fruit_counts = cohort_fruit_counts(users, semantics)
     tied_fruit = modes(fruit_counts, ["cohort"], [F.col("first_seen")])
     if semantics == "documented":
-        per_cohort = mode_lists(tied_fruit, ["cohort"], "fruit")
+        per_cohort = mode_lists(tied_fruit, ["cohort"], "fruit", ["tie_rank"])
 
         def fruit(c: str) -> Column:
             return F.coalesce(per_cohort.where(F.col("cohort") == c).select("modes").scalar(), empty)

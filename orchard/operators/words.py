@@ -96,22 +96,30 @@ def corpus_word_counts(word_counts: DataFrame) -> DataFrame:
     )
 
 
-def corpus_top_words(corpus: DataFrame) -> DataFrame:
-    """``word, n, tie_rank``: words with the highest total, in input order."""
-    tied = modes(corpus, [], [F.col("first_line"), F.col("first_pos")])
+def corpus_top_words(corpus: DataFrame, ranked: bool = True) -> DataFrame:
+    """``word, n, tie_rank``: words with the highest total, in input order.
+    With ``ranked=False``: ``word, n, first_line, first_pos`` unnumbered."""
+    order = [F.col("first_line"), F.col("first_pos")]
+    if not ranked:
+        return modes(corpus, [], order, rank_col=None).select("word", "n", "first_line", "first_pos")
+    tied = modes(corpus, [], order)
     return tied.select("word", "n", F.col("tie_rank").cast("int"))
 
 
-def mode_of_user_top_words(top_words: DataFrame) -> DataFrame:
+def mode_of_user_top_words(top_words: DataFrame, ranked: bool = True) -> DataFrame:
     """``word, users, tie_rank``: words that are a top word of the most users.
     A word is first seen at the smallest ``line_no`` having it as a top word,
-    then by its place among that user's top words."""
+    then by its place among that user's top words.  With ``ranked=False``:
+    ``word, users, first_line, first_rank`` unnumbered."""
     per_word = top_words.groupBy("word").agg(
         F.count(F.lit(1)).alias("users"),
         F.min("line_no").alias("first_line"),
         F.min_by("tie_rank", "line_no").alias("first_rank"),
     )
-    tied = modes(per_word, [], [F.col("first_line"), F.col("first_rank")], n="users")
+    order = [F.col("first_line"), F.col("first_rank")]
+    if not ranked:
+        return modes(per_word, [], order, n="users", rank_col=None)
+    tied = modes(per_word, [], order, n="users")
     return tied.select("word", "users", F.col("tie_rank").cast("int"))
 
 

@@ -44,7 +44,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy(part).orderBy(*order))
     )
-    sizes = ranged.groupBy(part).agg(F.count(F.lit(1)).alias("__size"))
+    sizes = local.groupBy(part).agg(F.max("__local").alias("__size"))
     offsets = sizes.select(
         part,
         (
@@ -56,6 +56,6 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
     )
     return (
         local.join(F.broadcast(offsets), part)
-        .withColumn(rank_col, (F.col("__offset") + F.col("__local")).cast("int"))
+        .withColumn(rank_col, (F.col("__offset") + F.col("__local")).cast("bigint"))
         .drop(part, "__local", "__offset")
     )

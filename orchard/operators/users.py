@@ -58,23 +58,38 @@ def facts(users: DataFrame) -> DataFrame:
 
 def profiles(users: DataFrame, key: Sequence[str] = W.KEY) -> DataFrame:
     """One flat profile per user record, keyed by ``key`` (``line_no`` for the
-    user file, ``file_name, line_no`` for raw deliveries)."""
+    user file, ``file_name, line_no`` for raw deliveries).
+
+    Posts travel through exactly one shuffle: users' ``(key, posts)`` are
+    hash-partitioned by key, and tokenising, per-user counts and top words all
+    run inside that partitioning.  The other profile fields, including the
+    post count, are computed before any shuffle, so the join back moves only
+    those light columns.
+    """
     key = list(key)
-    parted = W.by_user(users, key)
-    counts = W.user_word_counts(W.tokenize(parted, key), key)
-    lists = W.top_word_lists(W.user_top_words(counts, key), key)
-    return parted.join(lists, key, "left").select(
+    light = users.select(
         *key,
         full_name().alias("full_name"),
         post_count().alias("post_count"),
-        F.coalesce("most_common_word_in_posts", F.array().cast("array<string>")).alias(
-            "most_common_word_in_posts"
-        ),
         "age",
         F.col("isActive").alias("is_active"),
         F.col("favoriteFruit").alias("favorite_fruit"),
         balance_value("balance").cast("double").alias("balance"),
     )
+    parted = W.by_user(users.select(*key, "posts"), key)
+    counts = W.user_word_counts(W.tokenize(parted, key), key)
+    lists = W.top_word_lists(W.user_top_words(counts, key), key)
+    empty = F.array().cast("array<string>")
+    return light.join(lists, key, "left").select(
+        *key,
+        "full_name",
+        "post_count",
+        F.coalesce("most_common_word_in_posts", empty).alias("most_common_word_in_posts"),
+        "age",
+        "is_active",
+        "favorite_fruit",
+        "balance",
+    )
 
 
 def by_initial(profiles_df: DataFrame, initials: tuple[str, ...] = ("J",)) -> DataFrame:

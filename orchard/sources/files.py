@@ -11,21 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.operators.ranking import global_row_number
 from orchard.sources.tables import PRODUCTS_SCHEMA, SALES_TEXT_FIELDS, USER_FIELDS
 
 
 def read_users_jsonl(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """User records from JSON Lines files with ``line_no`` in input order.
+    """User records from JSON Lines files with ``line_no`` 1..n in input order.
 
     ``strict`` fails on a malformed line; otherwise such lines are dropped.
-    The line number comes from the file's position in the listing and the
-    row's position within its split, so it follows input order across files
-    and splits (it is not contiguous).
+    Input order is (file path, split start, position in split); Spark packs
+    files into tasks by size, so a plain row id does not follow it.  The
+    position is numbered with a range-partitioned row number, not a
+    single-partition sort.
     """
     mode = "FAILFAST" if strict else "DROPMALFORMED"
     df = spark.read.schema(USER_FIELDS).option("mode", mode).json(path)
-    order = F.monotonically_increasing_id()
-    return df.select(order.alias("line_no"), *[f.name for f in USER_FIELDS.fields])
+    placed = df.select(
+        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__pos"),
+        *[f.name for f in USER_FIELDS.fields],
+    )
+    numbered = global_row_number(placed, [F.col("__file"), F.col("__block"), F.col("__pos")], "line_no")
+    return numbered.select(
+        F.col("line_no").cast("bigint").alias("line_no"), *[f.name for f in USER_FIELDS.fields]
+    )
 
 
 def read_products_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:

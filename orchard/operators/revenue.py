@@ -208,6 +208,44 @@ def monthly_top_products(sales: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("month", F.col("rank").cast("int"), "product_id", "revenue")
 
 
+def monthly_revenue_change(sales: DataFrame) -> DataFrame:
+    """Every product's revenue per calendar month next to its revenue in the
+    calendar month before (null when it sold nothing then) and the change.
+
+    The window runs over monthly totals (one row per product and month), so
+    a product with a huge share of sales lines is still only a few dozen rows.
+    """
+    monthly = sales.groupBy("product_id", _month()).agg(F.sum(line_revenue()).alias("revenue"))
+    w = Window.partitionBy("product_id").orderBy("month")
+    prev_month = F.lag("month").over(w)
+    prev_revenue = F.lag("revenue").over(w)
+    adjacent = prev_month == F.add_months(F.col("month"), -1)
+    previous = F.when(adjacent, prev_revenue)
+    return monthly.select(
+        "product_id",
+        "month",
+        "revenue",
+        previous.alias("previous_revenue"),
+        (F.col("revenue") - F.coalesce(previous, _zero())).cast(MONEY).alias("change"),
+    )
+
+
+def late_arrival_profile(raw: DataFrame) -> DataFrame:
+    """Valid lines per landing month (UTC) in three lateness bands: landed on
+    the sale day or the next (``on_time``), 2-29 days late, 30 or more days
+    late; plus lines dated after their landing day (``ahead``)."""
+    sales = valid_sales(raw, keep=("landed_at",))
+    landed = utc_date("landed_at")
+    days = F.datediff(landed, F.col("sale_date"))
+    return sales.groupBy(F.trunc(landed, "month").alias("landing_month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(days < 0).alias("ahead"),
+        F.count_if(days.between(0, 1)).alias("on_time"),
+        F.count_if(days.between(2, 29)).alias("late_2_29"),
+        F.count_if(days >= 30).alias("late_30_plus"),
+    )
+
+
 def unsold_products(products: DataFrame, sales: DataFrame) -> DataFrame:
     """Catalog ids that no valid sales line refers to.  Sold ids are reduced to
     distinct values (map-side) before the anti join."""

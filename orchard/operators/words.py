@@ -82,6 +82,16 @@ def top_word_lists(top_words: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     )
 
 
+def word_diversity(word_counts: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """``key..., words, distinct_words, distinct_share`` per user with words:
+    how many words a user wrote, how many different ones, and their ratio.
+    Runs inside the per-user partitioning of ``word_counts`` (no shuffle)."""
+    return word_counts.groupBy(*key).agg(
+        F.sum("n").cast("bigint").alias("words"),
+        F.count(F.lit(1)).alias("distinct_words"),
+    ).withColumn("distinct_share", F.col("distinct_words") / F.col("words"))
+
+
 def corpus_word_counts(word_counts: DataFrame) -> DataFrame:
     """``word, n, users, first_line, first_pos``: totals over all users.
 

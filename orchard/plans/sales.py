@@ -102,6 +102,14 @@ def deduplicated_revenue_by_product(spark: SparkSession, tables_dir: str) -> Dat
     return revenue.revenue_by_product(revenue.valid_sales(lines, keep=()))
 
 
+def monthly_revenue_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.monthly_revenue_change(_valid(spark, tables_dir))
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.late_arrival_profile(_raw(spark, tables_dir))
+
+
 def approx_distinct_products_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.approx_distinct_products_per_day(_valid(spark, tables_dir))
 
@@ -271,3 +279,24 @@ SELECT product_id, CAST(sum(rev) AS DECIMAL(38,2)) AS revenue,
 FROM lines GROUP BY product_id
 """
 )
+
+MONTHLY_REVENUE_CHANGE_SQL = _WITH_VALID + """,
+m AS (SELECT product_id, CAST(date_trunc('month', sale_date) AS DATE) AS month,
+             CAST(sum(rev) AS DECIMAL(38,2)) AS revenue FROM lines GROUP BY ALL),
+p AS (SELECT *, lag(month) OVER (PARTITION BY product_id ORDER BY month) AS pm,
+             lag(revenue) OVER (PARTITION BY product_id ORDER BY month) AS pr FROM m)
+SELECT product_id, month, revenue,
+       CASE WHEN pm = CAST(month - INTERVAL 1 MONTH AS DATE) THEN pr END AS previous_revenue,
+       CAST(revenue - coalesce(CASE WHEN pm = CAST(month - INTERVAL 1 MONTH AS DATE) THEN pr END, 0) AS DECIMAL(38,2)) AS change
+FROM p
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"WITH valid AS ({VALID_SALES_SQL})" + """,
+d AS (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landed, sale_date FROM valid)
+SELECT CAST(date_trunc('month', landed) AS DATE) AS landing_month, count(*) AS lines,
+       count(*) FILTER (WHERE landed - sale_date < 0) AS ahead,
+       count(*) FILTER (WHERE landed - sale_date BETWEEN 0 AND 1) AS on_time,
+       count(*) FILTER (WHERE landed - sale_date BETWEEN 2 AND 29) AS late_2_29,
+       count(*) FILTER (WHERE landed - sale_date >= 30) AS late_30_plus
+FROM d GROUP BY 1
+"""

@@ -52,6 +52,10 @@ def user_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.user_top_words(_word_counts(spark, tables_dir)).drop("first_pos")
 
 
+def user_word_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return W.word_diversity(_word_counts(spark, tables_dir))
+
+
 def corpus_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = W.corpus_word_counts(_word_counts(spark, tables_dir))
     return corpus.select("word", "n", "users", "first_line")
@@ -195,6 +199,12 @@ SELECT line_no, word, n, CAST(fp // 4294967296 AS INTEGER) AS first_post_pos,
 
 USER_TOP_WORDS_SQL = _WC + "SELECT line_no, word, n, tie_rank FROM tw"
 
+USER_WORD_DIVERSITY_SQL = _WC + """
+SELECT line_no, CAST(sum(n) AS BIGINT) AS words, count(*) AS distinct_words,
+       count(*) / sum(n) AS distinct_share
+FROM wc GROUP BY line_no
+"""
+
 CORPUS_WORD_COUNTS_SQL = _WC + """
 SELECT word, CAST(sum(n) AS BIGINT) AS n, count(*) AS users, min(line_no) AS first_line
 FROM wc GROUP BY word

@@ -6,10 +6,10 @@ projection, so parsing scales with the number of tasks reading the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orchard.functions.json_lines import clean_line, is_single_object, parse_object
+from orchard.functions.json_lines import clean_line, is_single_object, parse_object, text_only
 from orchard.operators import users as U
 from orchard.sources.tables import USER_FIELDS
 
@@ -25,11 +25,47 @@ def _checked(lines: DataFrame) -> DataFrame:
 
 def parse_user_feed(lines: DataFrame) -> DataFrame:
     """Accepted lines as user records: ``file_name, line_no`` and the user
-    fields under their declared types."""
+    fields under their declared types.
+
+    A value of the wrong JSON type makes only its field null.  The declared
+    parse already does so for numbers, booleans, arrays and objects; text
+    fields are checked against the value's JSON type read through VARIANT
+    (lines VARIANT refuses, such as ones repeating a key, keep the declared
+    parse as it is)."""
     ok = _checked(lines).where("accepted")
     obj = parse_object(F.col("clean"), USER_FIELDS).alias("u")
-    return ok.select("file_name", "line_no", obj).select(
-        "file_name", "line_no", *[F.col(f"u.{f.name}").alias(f.name) for f in USER_FIELDS.fields]
+    parsed = ok.select("file_name", "line_no", obj, F.try_parse_json("clean").alias("v"))
+    v = F.col("v")
+
+    def raw(path: str) -> Column:
+        return F.try_variant_get(v, path, "variant")
+
+    name = F.when(
+        F.col("u.name").isNotNull(),
+        F.struct(
+            text_only(F.col("u.name.first"), raw("$.name.first")).alias("first"),
+            text_only(F.col("u.name.last"), raw("$.name.last")).alias("last"),
+        ),
+    )
+    raw_posts = F.try_variant_get(v, "$.posts", "array<variant>")
+    posts = F.transform(
+        F.col("u.posts"),
+        lambda p, i: F.when(
+            p.isNotNull(),
+            F.struct(
+                text_only(p["post"], F.try_variant_get(F.get(raw_posts, i), "$.post", "variant")).alias("post")
+            ),
+        ),
+    )
+    return parsed.select(
+        "file_name",
+        "line_no",
+        name.alias("name"),
+        posts.alias("posts"),
+        F.col("u.age").alias("age"),
+        F.col("u.isActive").alias("isActive"),
+        text_only(F.col("u.favoriteFruit"), raw("$.favoriteFruit")).alias("favoriteFruit"),
+        text_only(F.col("u.balance"), raw("$.balance")).alias("balance"),
     )
 
 

@@ -11,10 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.functions.json_lines import clean_line, is_single_object, parse_object
 from orchard.functions.text import words
 from orchard.operators import feed
-from orchard.sources.tables import USER_FEED_LINES_SCHEMA, USER_FIELDS
+from orchard.sources.tables import USER_FEED_LINES_SCHEMA
 from orchard.streaming.outputs import read_batches, run_to_end, write_batch
 
 
@@ -49,10 +48,8 @@ def corpus_word_counts(spark: SparkSession, landing_dir: str, out_dir: str, file
     whose totals changed are appended to ``out_dir/counts`` under the batch
     id.  The current table is each word's newest total."""
     counts_dir = os.path.join(out_dir, "counts")
-    lines = feed_stream(spark, landing_dir, files_per_batch)
-    clean = clean_line("line")
-    accepted = lines.select(clean.alias("clean")).where(is_single_object(F.col("clean")))
-    posts = accepted.select(F.explode(parse_object(F.col("clean"), USER_FIELDS)["posts"]).alias("p"))
+    records = feed.parse_user_feed(feed_stream(spark, landing_dir, files_per_batch))
+    posts = records.select(F.explode("posts").alias("p"))
     tokens = posts.select(F.explode(words(F.col("p.post"))).alias("word"))
     totals = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 

@@ -183,7 +183,8 @@ FEED = [
     ("\ufeff{\"name\":{\"first\":\"A\",\"last\":\"B\"},\"age\":31}", True),
     ("  {\"age\":\"31\",\"isActive\":\"yes\",\"posts\":\"none\",\"favoriteFruit\":\"kiwi\"}\r", True),
     ("{\"IsActive\":true,\"unused\":1,\"tags\":[]}", True),
-    ("{\"posts\":[{\"post\":\"x\"},{\"nope\":1}]}", True),
+    ("{\"posts\":[{\"post\":\"x\"},{\"nope\":1},{\"post\":7}]}", True),
+    ("{\"balance\":12,\"favoriteFruit\":{\"a\":1},\"name\":{\"first\":3,\"last\":\"Z\"}}", True),
     ("", False),
     ("   ", False),
     ("{'age': 5}", False),
@@ -205,7 +206,9 @@ def test_feed_acceptance_and_types(spark):
     assert parsed[2].age is None and parsed[2].isActive is None and parsed[2].posts is None
     assert parsed[2].favoriteFruit == "kiwi"
     assert parsed[3].isActive is None
-    assert [p.post for p in parsed[4].posts] == ["x", None]
+    assert [p.post for p in parsed[4].posts] == ["x", None, None]
+    assert parsed[5].balance is None and parsed[5].favoriteFruit is None
+    assert parsed[5].name.first is None and parsed[5].name.last == "Z"
 
 
 def test_corpus_ties_ranked_in_input_order(spark):

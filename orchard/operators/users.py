@@ -342,7 +342,9 @@ def user_summary(users: DataFrame, semantics: str = "documented") -> DataFrame:
         no_apple = ages_without_apple_lovers(users).agg(F.min("age").alias("lo"), F.max("age").alias("hi"))
         youngest, oldest = no_apple.select("lo").scalar(), no_apple.select("hi").scalar()
 
-    total_posts = users.agg(F.sum(post_count()).cast("bigint")).scalar()
+    # Counted from the same partitioned posts the word pipeline reads, so the
+    # large posts column is read and shuffled once for the whole summary.
+    total_posts = parted.agg(F.coalesce(F.sum(post_count()), F.lit(0)).cast("bigint")).scalar()
     return s.select(
         total_posts.alias("total_post_count"),
         F.coalesce(overall, empty).alias("most_common_word_overall"),

@@ -71,6 +71,17 @@ def quarantined_sales(raw: DataFrame) -> DataFrame:
     )
 
 
+def require_valid_sales(raw: DataFrame) -> DataFrame:
+    """Strict reading: raise on the first line with a field that does not
+    parse (naming the file, line and field); otherwise return the typed rows.
+    The check is one probe for a single bad row, not a count."""
+    bad = quarantined_sales(raw).select("file_name", "line_no", "reason").limit(1).collect()
+    if bad:
+        row = bad[0]
+        raise ValueError(f"{row.file_name}:{row.line_no}: {row.reason} does not parse")
+    return valid_sales(raw)
+
+
 def line_revenue() -> Column:
     return (F.col("sale_price") * F.col("quantity")).cast(MONEY)
 

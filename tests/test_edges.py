@@ -219,3 +219,11 @@ def test_corpus_ties_ranked_in_input_order(spark):
     counts = W.user_word_counts(W.tokenize(W.by_user(_users(spark, rows))))
     top = W.corpus_top_words(W.corpus_word_counts(counts))
     assert [(r.word, r.tie_rank) for r in top.orderBy("tie_rank").collect()] == [("c", 1), ("a", 2), ("b", 3)]
+
+
+def test_strict_sales_reading(spark):
+    good = _raw_sales(spark, [("1", "2024-01-01", "1.00", "1")])
+    assert revenue.require_valid_sales(good).count() == 1
+    bad = _raw_sales(spark, [("1", "2024-01-01", "1.00", "1"), ("1", "2024-01-01", "1.00", "1.5")])
+    with pytest.raises(ValueError, match="f.csv:2: quantity"):
+        revenue.require_valid_sales(bad)

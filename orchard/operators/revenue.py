@@ -106,9 +106,11 @@ def best_days(daily: DataFrame) -> DataFrame:
     and day, never over raw lines."""
     w_all = Window.partitionBy("product_id")
     w_best = w_all.orderBy(F.desc("revenue"), F.asc_nulls_last("sale_date"))
+    # The ordered window goes first: its sort (product, revenue, date) also
+    # satisfies the whole-partition sum above it, so the plan sorts once.
     return (
-        daily.withColumn("lifetime_revenue", F.sum("revenue").over(w_all))
-        .withColumn("__rn", F.row_number().over(w_best))
+        daily.withColumn("__rn", F.row_number().over(w_best))
+        .withColumn("lifetime_revenue", F.sum("revenue").over(w_all))
         .where(F.col("__rn") == 1)
         .select(
             "product_id",

@@ -47,16 +47,18 @@ def parse_user_feed(lines: DataFrame) -> DataFrame:
             text_only(F.col("u.name.last"), raw("$.name.last")).alias("last"),
         ),
     )
+    # zip_with walks the parsed posts and their raw JSON values side by side;
+    # each array is evaluated once per line, not once per element.
     raw_posts = F.try_variant_get(v, "$.posts", "array<variant>")
-    posts = F.transform(
+    checked_posts = F.zip_with(
         F.col("u.posts"),
-        lambda p, i: F.when(
+        raw_posts,
+        lambda p, r: F.when(
             p.isNotNull(),
-            F.struct(
-                text_only(p["post"], F.try_variant_get(F.get(raw_posts, i), "$.post", "variant")).alias("post")
-            ),
+            F.struct(text_only(p["post"], F.try_variant_get(r, "$.post", "variant")).alias("post")),
         ),
     )
+    posts = F.when(raw_posts.isNull(), F.col("u.posts")).otherwise(checked_posts)
     return parsed.select(
         "file_name",
         "line_no",
@@ -75,5 +77,12 @@ def user_feed_quarantine(lines: DataFrame) -> DataFrame:
 
 
 def feed_user_profiles(lines: DataFrame) -> DataFrame:
-    """Flat profiles of the accepted lines, keyed by ``file_name, line_no``."""
-    return U.profiles(parse_user_feed(lines), FEED_KEY)
+    """Flat profiles of the accepted lines, keyed by ``file_name, line_no``.
+
+    Parsed records are hash-partitioned by key once and the word pipeline runs
+    inside that partitioning.  (Catalyst prunes the posts branch and the light
+    profile columns separately, so each branch parses only the fields it
+    needs.)"""
+    key = list(FEED_KEY)
+    parted = parse_user_feed(lines).repartition(*key)
+    return U.profiles(parted, key, partitioned=True)

@@ -56,7 +56,7 @@ def facts(users: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 
-def profiles(users: DataFrame, key: Sequence[str] = W.KEY) -> DataFrame:
+def profiles(users: DataFrame, key: Sequence[str] = W.KEY, partitioned: bool = False) -> DataFrame:
     """One flat profile per user record, keyed by ``key`` (``line_no`` for the
     user file, ``file_name, line_no`` for raw deliveries).
 
@@ -64,7 +64,8 @@ def profiles(users: DataFrame, key: Sequence[str] = W.KEY) -> DataFrame:
     hash-partitioned by key, and tokenising, per-user counts and top words all
     run inside that partitioning.  The other profile fields, including the
     post count, are computed before any shuffle, so the join back moves only
-    those light columns.
+    those light columns.  With ``partitioned`` the input is already
+    hash-partitioned by ``key`` and is used as it is.
     """
     key = list(key)
     light = users.select(
@@ -76,7 +77,8 @@ def profiles(users: DataFrame, key: Sequence[str] = W.KEY) -> DataFrame:
         F.col("favoriteFruit").alias("favorite_fruit"),
         balance_value("balance").cast("double").alias("balance"),
     )
-    parted = W.by_user(users.select(*key, "posts"), key)
+    posts = users.select(*key, "posts")
+    parted = posts if partitioned else W.by_user(posts, key)
     counts = W.user_word_counts(W.tokenize(parted, key), key)
     lists = W.top_word_lists(W.user_top_words(counts, key), key)
     empty = F.array().cast("array<string>")

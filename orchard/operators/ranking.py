@@ -59,3 +59,34 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
         .withColumn(rank_col, (F.col("__offset") + F.col("__local")).cast("bigint"))
         .drop(part, "__local", "__offset")
     )
+
+
+def global_running_sum(
+    df: DataFrame, order: Sequence[Column], value: str, out: str = "running", rank_col: str = "rank"
+) -> DataFrame:
+    """Number the rows 1..n by ``order`` (make it total) and add the running
+    sum of ``value`` in that order, without a single-partition window.
+
+    Same scheme as ``global_row_number``: range partitions by ``order``, a
+    running count and sum inside each partition, and per-partition offsets
+    from a prefix sum over one row per partition.
+    """
+    part = "__part"
+    ranged = df.repartitionByRange(*order).withColumn(part, F.spark_partition_id())
+    within = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("__n", F.count(F.lit(1)).over(within)).withColumn(
+        "__s", F.sum(value).over(within)
+    )
+    sizes = local.groupBy(part).agg(F.max("__n").alias("__pn"), F.sum(value).alias("__ps"))
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        part,
+        F.coalesce(F.sum("__pn").over(before), F.lit(0)).alias("__on"),
+        F.sum("__ps").over(before).alias("__os"),
+    )
+    joined = local.join(F.broadcast(offsets), part)
+    return joined.select(
+        *df.columns,
+        (F.col("__on") + F.col("__n")).cast("bigint").alias(rank_col),
+        (F.coalesce(F.col("__os"), F.lit(0)) + F.col("__s")).alias(out),
+    )

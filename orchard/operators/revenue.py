@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions import sales_fields as sf
-from orchard.operators.ranking import top_k, top_k_per_group
+from orchard.operators.ranking import global_running_sum, top_k, top_k_per_group
 
 LOAD_COLUMNS = ("file_name", "line_no", "landed_at")
 TYPED_COLUMNS = ("product_id", "sale_date", "sale_price", "quantity")
@@ -243,6 +243,24 @@ def monthly_revenue_change(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_pareto(sales: DataFrame) -> DataFrame:
+    """Products ranked by lifetime revenue (ties: lower id) with the running
+    total of revenue down the ranking and its share of all revenue: the
+    catalog's concentration curve."""
+    lifetime = sales.groupBy("product_id").agg(F.sum(line_revenue()).alias("revenue"))
+    total = lifetime.agg(F.sum("revenue")).scalar()
+    ranked = global_running_sum(
+        lifetime, [F.desc("revenue"), F.asc_nulls_last("product_id")], "revenue", "cumulative_revenue"
+    )
+    return ranked.select(
+        "rank",
+        "product_id",
+        "revenue",
+        F.col("cumulative_revenue").cast(MONEY).alias("cumulative_revenue"),
+        F.try_divide(F.col("cumulative_revenue").cast("double"), total.cast("double")).alias("cumulative_share"),
+    )
+
+
 def late_arrival_profile(raw: DataFrame) -> DataFrame:
     """Valid lines per landing month (UTC) in three lateness bands: landed on
     the sale day or the next (``on_time``), 2-29 days late, 30 or more days

@@ -106,6 +106,10 @@ def monthly_revenue_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.monthly_revenue_change(_valid(spark, tables_dir))
 
 
+def product_revenue_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.revenue_pareto(_valid(spark, tables_dir))
+
+
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.late_arrival_profile(_raw(spark, tables_dir))
 
@@ -300,3 +304,12 @@ SELECT CAST(date_trunc('month', landed) AS DATE) AS landing_month, count(*) AS l
        count(*) FILTER (WHERE landed - sale_date >= 30) AS late_30_plus
 FROM d GROUP BY 1
 """
+
+PRODUCT_REVENUE_PARETO_SQL = _WITH_VALID + """,
+p AS (SELECT product_id, CAST(sum(rev) AS DECIMAL(38,2)) AS revenue FROM lines GROUP BY product_id)
+SELECT row_number() OVER w AS rank, product_id, revenue,
+       CAST(sum(revenue) OVER w AS DECIMAL(38,2)) AS cumulative_revenue,
+       CAST(sum(revenue) OVER w AS DOUBLE) / CAST((SELECT sum(revenue) FROM p) AS DOUBLE) AS cumulative_share
+FROM p
+WINDOW w AS (ORDER BY revenue DESC, product_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.money import balance_value
@@ -205,6 +205,19 @@ def fruit_counts_by_age(users: DataFrame) -> DataFrame:
     )
 
 
+def fruit_preference_by_age_band(users: DataFrame, width: int = 10) -> DataFrame:
+    """Per age band (``width`` years, named by its lowest age; null ages form
+    their own band) and exact favourite-fruit text: users and their share of
+    the band.  The share window runs over the (band, fruit) counts, a handful
+    of rows per band."""
+    band = (F.floor(F.col("age") / width) * width).cast("int").alias("age_band")
+    counts = facts(users).groupBy(band, F.col("fruit").alias("favorite_fruit")).agg(
+        F.count(F.lit(1)).alias("users")
+    )
+    in_band = F.sum("users").over(Window.partitionBy("age_band"))
+    return counts.withColumn("share", F.col("users") / in_band)
+
+
 def age_with_most_apple_lovers(users: DataFrame) -> Column:
     """Scalar: the age with the most exact-``apple`` lovers; on a tie the age
     whose first apple lover comes first."""

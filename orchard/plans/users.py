@@ -93,6 +93,10 @@ def fruit_counts_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.fruit_counts_by_age(_users(spark, tables_dir))
 
 
+def fruit_preference_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.fruit_preference_by_age_band(_users(spark, tables_dir))
+
+
 def age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.age_histogram(_users(spark, tables_dir))
 
@@ -267,6 +271,12 @@ SELECT age, fruit AS favorite_fruit, count(*) AS users, min(line_no) AS first_li
 FROM facts GROUP BY age, fruit
 """
 
+FRUIT_PREFERENCE_BY_AGE_BAND_SQL = """
+SELECT age_band, favorite_fruit, users, users / sum(users) OVER (PARTITION BY age_band) AS share
+FROM (SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, favoriteFruit AS favorite_fruit, count(*) AS users
+      FROM user_records GROUP BY 1, 2)
+"""
+
 AGE_HISTOGRAM_SQL = """
 SELECT age, count(*) AS users, count(*) FILTER (WHERE isActive) AS active_users,
        count(*) FILTER (WHERE favoriteFruit = 'apple') AS apple_lovers

@@ -5,11 +5,12 @@ A user record has ``line_no`` (input order), ``name{first,last}``,
 (currency text).  Users have no key: a repeated record is counted each time.
 
 Two readings of the summary exist.  ``documented`` makes every field mean what
-its name says.  ``as_coded`` gives the values the original script computes:
-the strawberry "mean" is a sum, the median has its odd/even branches swapped,
-the apple-hating ages are ages with no apple lover at all, the above-mean
-balance cohort compares balances with the mean *age*, fruit modes are single
-values, and the overall common word is the most frequent word of all posts.
+its name says.  ``as_coded`` is a compatibility reading for reports produced
+under an older definition: the strawberry "mean" is a sum, the median has its
+odd/even branches swapped, the apple-hating ages are ages with no apple lover
+at all, the above-mean balance cohort compares balances with the mean *age*,
+fruit modes are single values, and the overall common word is the most
+frequent word of all posts.
 """
 
 from __future__ import annotations

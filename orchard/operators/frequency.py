@@ -70,7 +70,12 @@ def mode_lists(
 ) -> DataFrame:
     """Fold a mode table into one row per group holding the tied values as an
     array, ordered by the ``order`` columns (first seen first)."""
-    pairs = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(value).alias("__v"))))
+    # Every column rides along in the collected struct: the tie table then
+    # keeps its full shape, which lets a global tie table share its counting
+    # shuffle with the scalar maximum in ``modes`` (tied rows are few).
+    rest = [c for c in tied.columns if c not in (*keys, *order, value)]
+    entry = F.struct(*[F.col(c) for c in order], F.col(value).alias("__v"), *[F.col(c) for c in rest])
+    pairs = F.sort_array(F.collect_list(entry))
     return tied.groupBy(*keys).agg(F.transform(pairs, lambda s: s["__v"]).alias(out))
 
 

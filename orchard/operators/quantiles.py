@@ -30,11 +30,19 @@ def median_as_coded(df: DataFrame, col: str) -> Column:
     With sorted non-null values ``a`` (0-based) and count ``n``: odd ``n`` gives
     ``(a[n div 2 - 1] + a[n div 2]) / 2``, where position -1 (``n = 1``) means the
     last value; even ``n > 0`` gives ``a[n div 2]``; ``n = 0`` gives null.
+    Computed in one aggregate over the histogram.
     """
-    hist = histogram(df, col)
-    n = df.where(F.col(col).isNotNull()).agg(F.count(F.lit(1))).scalar()
-    half = F.floor(n / 2).cast("bigint")
+    hist = histogram(df, col).withColumn("__n", F.sum("c").over(Window.partitionBy()))
+    n = F.col("__n")
+    half = F.floor(n / 2)
     lower = F.when(n == 1, n - 1).otherwise(half - 1)
-    odd = (value_at(hist, col, lower) + value_at(hist, col, half)) / F.lit(2.0)
-    even = value_at(hist, col, half).cast("double")
-    return F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, odd).otherwise(even)
+    picked = hist.agg(
+        F.max("__n").alias("n"),
+        F.min(F.when(F.col("cum") > lower, F.col(col))).alias("lo"),
+        F.min(F.when(F.col("cum") > half, F.col(col))).alias("hi"),
+    )
+    median = (
+        F.when(F.col("n") % 2 == 1, (F.col("lo") + F.col("hi")) / F.lit(2.0))
+        .otherwise(F.col("hi").cast("double"))
+    )
+    return picked.select(median).scalar()

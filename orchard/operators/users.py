@@ -260,13 +260,15 @@ def cohort_flags(users: DataFrame, semantics: str = "documented") -> DataFrame:
     ``balance * count > sum``; ``as_coded`` compares it with the mean age.
     """
     _check(semantics)
-    s = stats(users)
+    # One struct-valued subquery: every statistic the flags need comes from a
+    # single run of the statistics aggregate.
+    s = stats(users).select(F.struct("users_with_balance", "balance_sum", "age_mean", "age_median")).scalar()
     f = facts(users)
-    median = median_age(users, semantics)
+    median = s["age_median"] if semantics == "documented" else median_age(users, semantics)
     if semantics == "documented":
-        above = F.col("bal") * s.select("users_with_balance").scalar() > s.select("balance_sum").scalar()
+        above = F.col("bal") * s["users_with_balance"] > s["balance_sum"]
     else:
-        above = F.col("bal") > s.select("age_mean").scalar()
+        above = F.col("bal") > s["age_mean"]
     false = F.lit(False)
     return f.select(
         "line_no",
@@ -340,23 +342,28 @@ def user_summary(users: DataFrame, semantics: str = "documented") -> DataFrame:
     tied_fruit = modes(fruit_counts, ["cohort"], [F.col("first_seen")])
     if semantics == "documented":
         per_cohort = mode_lists(tied_fruit, ["cohort"], "fruit", ["tie_rank"])
+        # All three cohorts' lists in one map-valued subquery (one run of the
+        # cohort pipeline instead of one per cohort).
+        lists = per_cohort.agg(F.map_from_entries(F.collect_list(F.struct("cohort", "modes")))).scalar()
 
         def fruit(c: str) -> Column:
-            return F.coalesce(per_cohort.where(F.col("cohort") == c).select("modes").scalar(), empty)
+            return F.coalesce(F.element_at(lists, F.lit(c)), empty)
 
         strawberry = _mean("strawberry_sum", "strawberry_with_balance")
         median = F.col("age_median")
         youngest, oldest = F.col("youngest_not_apple"), F.col("oldest_not_apple")
     else:
         firsts = tied_fruit.where(F.col("tie_rank") == 1)
+        winners = firsts.agg(F.map_from_entries(F.collect_list(F.struct("cohort", "fruit")))).scalar()
 
         def fruit(c: str) -> Column:
-            return firsts.where(F.col("cohort") == c).select("fruit").scalar()
+            return F.element_at(winners, F.lit(c))
 
         strawberry = F.col("strawberry_sum").cast("double")
         median = median_age(users, "as_coded")
-        no_apple = ages_without_apple_lovers(users).agg(F.min("age").alias("lo"), F.max("age").alias("hi"))
-        youngest, oldest = no_apple.select("lo").scalar(), no_apple.select("hi").scalar()
+        no_apple = ages_without_apple_lovers(users).agg(F.struct(F.min("age").alias("lo"), F.max("age").alias("hi")))
+        range_ = no_apple.scalar()
+        youngest, oldest = range_["lo"], range_["hi"]
 
     # Counted from the same partitioned posts the word pipeline reads, so the
     # large posts column is read and shuffled once for the whole summary.

@@ -108,10 +108,10 @@ def corpus_word_counts(word_counts: DataFrame) -> DataFrame:
 
 def corpus_top_words(corpus: DataFrame, ranked: bool = True) -> DataFrame:
     """``word, n, tie_rank``: words with the highest total, in input order.
-    With ``ranked=False``: ``word, n, first_line, first_pos`` unnumbered."""
+    With ``ranked=False``: the tied rows of ``corpus`` unnumbered."""
     order = [F.col("first_line"), F.col("first_pos")]
     if not ranked:
-        return modes(corpus, [], order, rank_col=None).select("word", "n", "first_line", "first_pos")
+        return modes(corpus, [], order, rank_col=None)
     tied = modes(corpus, [], order)
     return tied.select("word", "n", F.col("tie_rank").cast("int"))
 

@@ -227,3 +227,11 @@ def test_strict_sales_reading(spark):
     bad = _raw_sales(spark, [("1", "2024-01-01", "1.00", "1"), ("1", "2024-01-01", "1.00", "1.5")])
     with pytest.raises(ValueError, match="f.csv:2: quantity"):
         revenue.require_valid_sales(bad)
+
+
+def test_global_ties_on_users_without_words(spark):
+    rows = [(1, None, [], 20, True, "x", None), (2, None, None, 21, True, "x", None), (3, None, [{"post": " "}], 22, True, "x", None)]
+    counts = W.user_word_counts(W.tokenize(W.by_user(_users(spark, rows))))
+    assert W.corpus_top_words(W.corpus_word_counts(counts)).count() == 0
+    assert W.mode_of_user_top_words(W.user_top_words(counts)).count() == 0
+    assert U.user_summary(_users(spark, rows), "as_coded").collect()[0].most_common_word_overall == []

@@ -40,8 +40,8 @@ def name_initial_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    users = _users(spark, tables_dir).select("line_no", "posts")
-    return W.tokenize(W.by_user(users))
+    # A pure per-row explode: no shuffle, scan tasks tokenise their own rows.
+    return W.tokenize(_users(spark, tables_dir).select("line_no", "posts"))
 
 
 def user_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,12 +77,12 @@ def top_words_by_fruit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = _users(spark, tables_dir).select("line_no", "posts")
-    return W.approx_distinct_words(W.tokenize(W.by_user(users)))
+    return W.approx_distinct_words(W.tokenize(users))
 
 
 def approx_corpus_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = _users(spark, tables_dir).select("line_no", "posts")
-    return W.heavy_hitter_words(W.tokenize(W.by_user(users)))
+    return W.heavy_hitter_words(W.tokenize(users))
 
 
 def fruit_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -289,3 +289,20 @@ def run_all_reports(spark: SparkSession, tables_dir: str, out_dir: str | None =
         for name in REPORT_ORDER
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+# Reference SQL (DuckDB): the row count of each report the whole run writes.
+def _run_all_reports_sql() -> str:
+    from orchard.plans.sales import TOP_PRODUCT_REPORT_SQL, TOP_PRODUCTS_SQL
+    from orchard.plans.users import PROFILES_BY_INITIAL_SQL
+
+    return f"""
+SELECT 'user_profiles' AS report, count(*) AS rows FROM user_records
+UNION ALL SELECT 'profiles_by_initial', count(*) FROM ({PROFILES_BY_INITIAL_SQL})
+UNION ALL SELECT 'user_summary', 1
+UNION ALL SELECT 'top_products', count(*) FROM ({TOP_PRODUCTS_SQL})
+UNION ALL SELECT 'top_product_report', count(*) FROM ({TOP_PRODUCT_REPORT_SQL})
+"""
+
+
+RUN_ALL_REPORTS_SQL = _run_all_reports_sql()

@@ -411,3 +411,33 @@ SELECT min(line_no) AS first_line, count(*) AS copies,
        list_slice(list(line_no ORDER BY line_no), 2, count(*)) AS other_lines
 FROM user_records GROUP BY name, posts, age, isActive, favoriteFruit, balance HAVING count(*) > 1
 """
+
+USER_SUMMARY_AS_CODED_SQL = _WC + f""",
+facts AS (SELECT line_no, age, isActive AS is_active, favoriteFruit AS fruit, {BALANCE_SQL} AS bal
+          FROM user_records),
+s AS (SELECT avg(age) AS mean_age, {_AS_CODED_MEDIAN} AS med FROM facts),
+cw AS (SELECT word, CAST(sum(n) AS BIGINT) AS n, min(line_no) AS fl, arg_min(fp, line_no) AS ffp
+       FROM wc GROUP BY word),
+overall AS (SELECT list(word ORDER BY fl, ffp) AS ws FROM cw WHERE n = (SELECT max(n) FROM cw)),
+noapple AS (SELECT min(age) AS lo, max(age) AS hi FROM ({AGES_WITHOUT_APPLE_LOVERS_SQL})),
+m AS (SELECT line_no, fruit, 'active_users' AS cohort FROM facts WHERE is_active
+      UNION ALL SELECT line_no, fruit, 'median_age' FROM facts, s WHERE age = s.med
+      UNION ALL SELECT line_no, fruit, 'acct_balance_gt_mean' FROM facts, s WHERE bal > s.mean_age),
+c AS (SELECT cohort, fruit, count(*) AS n, min(line_no) AS fl FROM m WHERE fruit IS NOT NULL GROUP BY ALL),
+w AS (SELECT cohort, fruit FROM c QUALIFY row_number() OVER (PARTITION BY cohort ORDER BY n DESC, fl) = 1)
+SELECT (SELECT CAST(sum(coalesce(len(posts), 0)) AS BIGINT) FROM user_records) AS total_post_count,
+  coalesce((SELECT ws FROM overall), CAST([] AS VARCHAR[])) AS most_common_word_overall,
+  coalesce(sum(bal), 0)::DOUBLE AS balance_total,
+  sum(bal)::DOUBLE / nullif(count(bal), 0) AS balance_mean,
+  (sum(bal) FILTER (WHERE is_active))::DOUBLE / nullif(count(bal) FILTER (WHERE is_active), 0) AS active_user_mean,
+  coalesce(sum(bal) FILTER (WHERE fruit = 'strawberry'), 0)::DOUBLE AS strawberry_lovers_mean,
+  min(age) AS age_min, max(age) AS age_max, avg(age) AS age_mean,
+  (SELECT med FROM s)::DOUBLE AS age_median,
+  {_APPLE_AGE} AS age_with_most_apple_lovers,
+  (SELECT lo FROM noapple) AS youngest_age_hating_apples,
+  (SELECT hi FROM noapple) AS oldest_age_hating_apples,
+  (SELECT fruit FROM w WHERE cohort = 'active_users') AS fruit_active_users,
+  (SELECT fruit FROM w WHERE cohort = 'median_age') AS fruit_median_age,
+  (SELECT fruit FROM w WHERE cohort = 'acct_balance_gt_mean') AS fruit_acct_balance_gt_mean
+FROM facts
+"""

@@ -30,3 +30,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "orchard", f"{job}-{uuid.uuid4().hex}")
+
+
+def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
+    """Session settings the jobs are planned for: adaptive execution (which
+    coalesces small shuffle partitions, splits skewed join partitions and
+    turns small joins into broadcasts after measuring them), UTC session time
+    and, optionally, the initial shuffle partition count.
+
+    Size ``shuffle_partitions`` so each holds a few hundred MB of the largest
+    shuffle (for 100 TB of sales lines, whose daily aggregate is far smaller,
+    a few thousand); adaptive execution then merges partitions that come out
+    small.
+    """
+    conf = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.session.timeZone": "UTC",
+    }
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    return conf

@@ -5,11 +5,10 @@ structs).  Words follow ``orchard.functions.text``: runs of non-whitespace,
 case and punctuation kept.  The order of first appearance of a word is
 ``(line_no, post_pos, word_pos)``.
 
-``by_user`` hash-partitions users by ``line_no`` once; every per-user step
-after it (word counts, top words, joining words back to profiles) keeps that
-partitioning, so the only shuffle of per-user work is that one exchange of the
-input rows.  Corpus-wide counts shuffle by word after a map-side combine, so a
-very common word is pre-summed in every task.
+``by_user`` hash-partitions users' posts by key once; every per-user step
+after it (word counts, top words, word lists) keeps that partitioning, so
+posts cross the network once.  Corpus-wide counts shuffle by word after a
+map-side combine, so a very common word is pre-summed in every task.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from orchard.operators.frequency import modes
 
 _POS_BITS = 32
 
-
 KEY = ("line_no",)
 
 
@@ -142,7 +140,7 @@ def top_words_by_group(users: DataFrame, group: str) -> DataFrame:
         .select(group, F.explode(words(F.col("p.post"))).alias("word"))
     )
     counts = tokens.groupBy(group, "word").agg(F.count(F.lit(1)).alias("n"))
-    return modes(counts, [group], [F.col("word")]).select(group, "word", "n")
+    return modes(counts, [group], [F.col("word")], rank_col=None).select(group, "word", "n")
 
 
 def approx_distinct_words(tokens: DataFrame, rsd: float = 0.005) -> DataFrame:

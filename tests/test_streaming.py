@@ -121,3 +121,23 @@ def test_feed_streams(spark, out_dir):
     assert got == {("u1.jsonl", 1): ["x"], ("u2.jsonl", 1): ["y"]}
     counts = SU.corpus_word_counts(spark, landing, os.path.join(out_dir, "fw"), 1)
     assert {r.word: r.n for r in counts.collect()} == {"x": 2, "y": 2}
+
+
+def test_future_dated_sale_does_not_close_open_days(spark, out_dir):
+    landing = os.path.join(out_dir, "landing_future")
+    first = [
+        # Dated a year ahead of its landing: valid, and counted (it is not late).
+        ("7", "2025-01-01", "5.00", "1", "x.csv", 1, _day(0)),
+        ("1", "2024-01-01", "1.00", "1", "x.csv", 2, _day(0)),
+    ]
+    second = [("1", "2024-01-01", "2.00", "1", "y.csv", 1, _day(2))]  # on time (before Jan 4)
+    third = [("2", "2024-01-20", "1.00", "1", "z.csv", 1, _day(30))]  # moves stream time on
+    out = os.path.join(out_dir, "future")
+    for i, rows in enumerate([first, second, third]):
+        _land(spark, landing, f"part{i}", rows, 1_700_000_000 + i * 100)
+    days = S.daily_revenue_with_cutoff(spark, landing, out, 2, 1)
+    got = {(r.product_id, str(r.sale_date)): (r.revenue, r.lines) for r in days.collect()}
+    assert got[(1, "2024-01-01")] == (Decimal("3.00"), 2)
+    # The future-dated day is not closed yet, but its row is in a written
+    # partial group or still held in state; nothing was dropped as late.
+    assert S.late_line_count(spark, out).collect()[0].late_lines == 0

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from orchard.plans import jobs
+from tests.compare import assert_same_rows
 from orchard.sources import sinks
 from orchard.sources.files import read_products_csv, read_sales_csv, read_users_jsonl
 from orchard.sources.tables import USER_RECORDS_SCHEMA
@@ -98,3 +99,9 @@ def test_export_jobs_round_trip(spark, data_root, out_dir):
     quarantine = spark.read.parquet(os.path.join(out_dir, "sales", "quarantine"))
     raw = spark.read.parquet(os.path.join(tables_dir, "product_sales.parquet")).count()
     assert sales.count() + quarantine.count() == raw
+
+
+def test_run_all_reports_matches_reference_sql(spark, data_root, out_dir):
+    tables_dir = os.path.join(data_root, "odd")
+    counts = jobs.run_all_reports(spark, tables_dir, os.path.join(out_dir, "all_odd"))
+    assert_same_rows(counts, tables_dir, jobs.RUN_ALL_REPORTS_SQL)

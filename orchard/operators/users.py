@@ -100,6 +100,13 @@ def by_initial(profiles_df: DataFrame, initials: tuple[str, ...] = ("J",)) -> Da
     return profiles_df.where(F.substring("full_name", 1, 1).isin(*initials))
 
 
+def users_by_initial(users: DataFrame, initials: tuple[str, ...] = ("J",)) -> DataFrame:
+    """User records whose full name starts with one of ``initials``.  Filtering
+    the records before building profiles keeps the other users out of the
+    word pipeline (a filter on the finished profiles cannot reach it)."""
+    return users.where(F.substring(full_name(), 1, 1).isin(*initials))
+
+
 def name_initial_counts(users: DataFrame) -> DataFrame:
     initial = F.when(F.length(full_name()) > 0, F.substring(full_name(), 1, 1))
     return users.groupBy(initial.alias("initial")).agg(F.count(F.lit(1)).alias("users"))

@@ -138,8 +138,8 @@ def export_user_profiles(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def _export_initial(spark, tables_dir, out_dir, initials, job) -> DataFrame:
     out = _out(spark, out_dir, job)
-    profiles = U.profiles(_users(spark, tables_dir))
-    sinks.write_json_records(U.by_initial(profiles, initials), out, order=["line_no"])
+    users = U.users_by_initial(_users(spark, tables_dir), initials)
+    sinks.write_json_records(U.profiles(users), out, order=["line_no"])
     return sinks.read_json_records(spark, out, PROFILE_SCHEMA)
 
 

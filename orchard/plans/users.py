@@ -28,11 +28,11 @@ def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profiles_by_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.by_initial(user_profiles(spark, tables_dir), ("J",))
+    return U.profiles(U.users_by_initial(_users(spark, tables_dir), ("J",)))
 
 
 def profiles_by_initial_any_case(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return U.by_initial(user_profiles(spark, tables_dir), ("J", "j"))
+    return U.profiles(U.users_by_initial(_users(spark, tables_dir), ("J", "j")))
 
 
 def name_initial_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

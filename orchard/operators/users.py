@@ -417,6 +417,29 @@ def repeated_user_records(users: DataFrame) -> DataFrame:
     )
 
 
+def balance_quartiles_by_cohort(users: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per cohort (active users, apple lovers, strawberry lovers): users with a
+    balance value and approximate balance quartiles (each within
+    ``1/accuracy`` of its rank), to set the cohort means beside their spread."""
+    flags = cohort_flags(users, "documented")
+    labels = F.array_compact(
+        F.array(
+            F.when(F.col("is_active"), F.lit("active_users")),
+            F.when(F.col("apple_lover"), F.lit("apple_lovers")),
+            F.when(F.col("strawberry_lover"), F.lit("strawberry_lovers")),
+        )
+    )
+    member = flags.where(F.col("balance").isNotNull()).select(F.explode(labels).alias("cohort"), "balance")
+    q = F.percentile_approx("balance", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
+    return member.groupBy("cohort").agg(F.count(F.lit(1)).alias("users"), q.alias("q")).select(
+        "cohort",
+        "users",
+        F.col("q")[0].alias("q1"),
+        F.col("q")[1].alias("median"),
+        F.col("q")[2].alias("q3"),
+    )
+
+
 def approx_quantiles(values: DataFrame, col: str, qs: list[float], out: str, accuracy: int = 10000) -> DataFrame:
     """One row per ``q``: a value whose rank is within ``1/accuracy`` of ``q``
     (Greenwald-Khanna summaries merged across tasks)."""

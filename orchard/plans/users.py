@@ -153,6 +153,10 @@ def repeated_user_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.repeated_user_records(_users(spark, tables_dir))
 
 
+def balance_quartiles_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.balance_quartiles_by_cohort(_users(spark, tables_dir))
+
+
 def approx_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = _users(spark, tables_dir)
     return U.approx_quantiles(users, "age", AGE_QUANTILES, "age")

@@ -66,3 +66,19 @@ def test_distinct_products_per_day_within_five_percent(spark, tables_dir):
     exact = {r.sale_date: r.n for r in valid.groupBy("sale_date").agg(F.count_distinct("product_id").alias("n")).collect()}
     assert set(est) == set(exact)
     assert all(abs(est[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def test_balance_quartiles_by_cohort(spark, tables_dir):
+    users_df = tables.user_records(spark, tables_dir)
+    flags = U.cohort_flags(users_df).where("balance is not null").collect()
+    members = {
+        "active_users": [r.balance for r in flags if r.is_active],
+        "apple_lovers": [r.balance for r in flags if r.apple_lover],
+        "strawberry_lovers": [r.balance for r in flags if r.strawberry_lover],
+    }
+    rows = {r.cohort: r for r in users.balance_quartiles_by_cohort(spark, tables_dir).collect()}
+    assert set(rows) == set(members)
+    for cohort, vals in members.items():
+        row = rows[cohort]
+        assert row.users == len(vals)
+        assert _rank_ok(vals, 0.25, row.q1) and _rank_ok(vals, 0.5, row.median) and _rank_ok(vals, 0.75, row.q3)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orchard.llm import (
     decontaminate,
+    jaccard_join,
     lattice_lm,
     piece_codec,
     quality,
@@ -117,3 +118,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the passages of 13 words or more that earlier ones have."""
     cut = repeats.remove_repeats(_table(spark, tables_dir, "documents"), window=13)
     return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(cast(kept AS binary), 256) AS kept_sha256")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of all documents that share 85 % of their four-word shingles."""
+    return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"), size=4, percent=85)

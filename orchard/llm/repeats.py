@@ -30,14 +30,14 @@ HELD_HASHES = 4_000_000
 LAST = (1 << 63) - 1
 
 
-def _steady(docs: DataFrame) -> DataFrame:
+def steady(docs: DataFrame) -> DataFrame:
     """``docs`` with partitions that are the same in every run: a plain read of
     files is; anything that shuffles is written first."""
     plan = docs._jdf.queryExecution().executedPlan().toString()
     return docs if "FileScan" in plan and "Exchange" not in plan else written(docs, "texts")
 
 
-def _own_part(folder: str, part: int) -> pa.Table | None:
+def own_part(folder: str, part: int) -> pa.Table | None:
     """What the level before found for one input partition."""
     files, path = open_folder(f"{folder}/part={part}")
     if files.get_file_info(path).type == pafs.FileType.NotFound:
@@ -46,7 +46,7 @@ def _own_part(folder: str, part: int) -> pa.Table | None:
     return pa.concat_tables([pq.ParquetFile(files.open_input_file(f.path)).read() for f in names])
 
 
-def _write_parts(rows: DataFrame, job: str) -> str:
+def write_parts(rows: DataFrame, job: str) -> str:
     folder = run_folder(rows.sparkSession, job)
     rows.repartition("part").write.partitionBy("part").parquet(folder)
     return folder
@@ -103,7 +103,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     ``kept``, the words left, joined by one space.  Null texts have no words; a
     null id counts as the last; rows that share an id don't affect each other."""
     half = -(-window // 2)
-    rows = _steady(docs.select(F.col("doc_id").cast("long"), "text"))
+    rows = steady(docs.select(F.col("doc_id").cast("long"), "text"))
     rows = rows.select("doc_id", "text", F.spark_partition_id().alias("part"))
 
     def windows(part: pa.RecordBatch):
@@ -136,7 +136,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         for part in text_slices(batches):
             if held is None:
                 held = _Held(number := part.column("part")[0].as_py())
-                found = _own_part(repeated_halves, number)
+                found = own_part(repeated_halves, number)
                 found = np.sort(found.column("hash").to_numpy()) if found else np.zeros(0, np.int64)
             words, hashes, at, ids = windows(part)
             at = at[_member(seeds(words)[at], found)[0]]
@@ -148,7 +148,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         found = None
         for part in text_slices(batches):
             if found is None:
-                table = _own_part(repeated, part.column("part")[0].as_py())
+                table = own_part(repeated, part.column("part")[0].as_py())
                 found = table.sort_by("hash") if table else pa.table({"hash": np.zeros(0, np.int64), "first": np.zeros(0, np.int64)})
                 known, first = found.column("hash").to_numpy(), found.column("first").to_numpy()
             words, hashes, at, ids = windows(part)
@@ -165,10 +165,10 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     fields = "hash long, low long, high long, n long, part int"
     each = Window.partitionBy("hash")  # at most one row per input partition and flush
     halves = rows.mapInArrow(half_windows, fields).select("hash", "part", "n").withColumn("n", F.sum("n").over(each))
-    repeated_halves = _write_parts(halves.where("n > 1").select("hash", "part").distinct(), "half-windows")
+    repeated_halves = write_parts(halves.where("n > 1").select("hash", "part").distinct(), "half-windows")
     whole = rows.mapInArrow(whole_windows, fields).select("hash", "part", "low", "high")
     whole = whole.withColumn("first", F.min("low").over(each)).where("first < high")
-    repeated = _write_parts(whole.select("hash", "first", "part").distinct(), "windows")
+    repeated = write_parts(whole.select("hash", "first", "part").distinct(), "windows")
     return rows.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 

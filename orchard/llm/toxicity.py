@@ -134,7 +134,9 @@ def fit(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> Toxic
     excess[excess < LEAST_EXCESS] = 0
     words = np.sort(candidates[np.argsort(-excess, kind="stable")[: min(WORDS, np.count_nonzero(excess))]])
     weights = train_weights(_features(confirmed, words), _features(text_sample(docs, UNLABELLED), words), prior)
-    return ToxicityModel(words, weights[:-1].astype(float), float(weights[-1]))
+    # Without any of the words a text is no likelier to be toxic than any other.
+    bias = min(float(weights[-1]), float(np.log(prior / (1 - prior))))
+    return ToxicityModel(words, weights[:-1].astype(float), bias)
 
 
 def score(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:

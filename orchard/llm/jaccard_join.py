@@ -3,9 +3,8 @@
 Two texts are linked when ``100 * shared >= percent * all`` of their distinct
 shingles.  Texts with equal sets are one class from the start.  Then:
 
-1. Shingles that many documents have are found by counting in every task; all
-   others are rarer.  In an order from rare to common, linked sets must share at
-   least ``m`` shingles among their first ``n - ceil(percent * n) + m``.
+1. Shingles are ordered from rare to common.  In this order, linked sets must
+   share at least ``m`` shingles among their first ``n - ceil(percent * n) + m``.
 2. Each set gets the ``m`` for which its candidates, estimated from the true
    number of sets per prefix shingle, cost least: a longer prefix asks for more
    shared shingles.  Pairs of sets that share as many are candidates.  Where more
@@ -24,17 +23,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.llm.components import components
-from orchard.llm.repeats import own_part, steady, write_parts
+from orchard.llm.partwise import HELD_FIELDS, Held, member, own_part, steady, write_parts
 from orchard.llm.text import LOWER, lists, mix, shingles, signed, split_words, text_slices, written
 
 MATCHES = (1, 2, 4, 8)
 COMMON = 64
 BLOCK = 256
-FREQUENT = 200_000
+FREQUENT = 1_000_000
 HELD_SHINGLES = 4_000_000
 VERIFY_COST = 20
 
@@ -51,35 +50,54 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
             at = words.first[short]
             hashes[at], inside[at] = mix(shingles(words, n)[0][at] + np.uint64(n)), True
     owner, hashes = owner[inside], hashes[inside]
-    order = np.lexsort((hashes, owner))
+    order = _by_owner(owner, hashes)
     owner, hashes = owner[order], hashes[order]
     new = np.append(True, (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1]))[: len(owner)]
     return hashes[new], np.searchsorted(owner[new], np.arange(len(counts) + 1))
 
 
+def _by_owner(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The order by owner, then hash: one sort of packed keys unless keys clash."""
+    if len(owner) and owner[-1] < 1 << 20:
+        key = owner.astype(np.uint64) << np.uint64(44) | hashes >> np.uint64(20)
+        order = np.argsort(key)
+        key, sorted_hashes = key[order], hashes[order]
+        if not ((key[1:] == key[:-1]) & (sorted_hashes[1:] != sorted_hashes[:-1])).any():
+            return order
+    return np.lexsort((hashes, owner))
+
+
 def _frequent_shingles(rows: DataFrame, size: int) -> dict[str, np.ndarray]:
-    """Shingles that are common in some stretch of the input, with their counts
-    there: a bounded table, since a set has few shingles that common."""
+    """The ``FREQUENT`` most common shingles with their counts, leaving out those of
+    stretches (``HELD_SHINGLES`` long) that have them once.  Any order of shingles
+    gives right results; the closer it is to rarity, the fewer the candidates."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n, docs = [], 0, 0
+        held, n = [], 0
 
         def common() -> pa.RecordBatch:
             hashes, times = np.unique(np.concatenate(held), return_counts=True)
-            often = times >= max(8, docs / 1000)
+            often = times > 1
             return pa.RecordBatch.from_pydict({"shingle": signed(hashes[often]), "n": times[often]})
 
         for part in text_slices(batches):
             held.append(shingle_sets(part.column("text"), size)[0])
-            n, docs = n + len(held[-1]), docs + part.num_rows
+            n += len(held[-1])
             if n > HELD_SHINGLES:
                 yield common()
-                held, n, docs = [], 0, 0
+                held, n = [], 0
         if held:
             yield common()
 
     found = rows.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    table = found.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow().sort_by("shingle")
+    found, least, total = written(found, "common-shingles"), 1, 0
+    # The lowest count that keeps the table within its bound.
+    for least, shingles_of_it in found.groupBy(F.least("n", F.lit(10_000))).count().orderBy(F.desc("least(n, 10000)")).collect():
+        total += shingles_of_it
+        if total > FREQUENT:
+            least += 1
+            break
+    table = found.where(f"n >= {least}").limit(2 * FREQUENT).toArrow().sort_by("shingle")
     return {c: table.column(c).to_numpy() for c in ("shingle", "n")}
 
 
@@ -108,13 +126,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             hashes, first = shingle_sets(part.column("text"), size)
             n = np.diff(first)
             owner, hashes = np.repeat(np.arange(len(n)), n), signed(hashes)
-            sums = np.zeros(len(n), np.uint64)
-            np.add.at(sums, owner, mix(hashes.view(np.uint64)))
+            sums, some = np.zeros(len(n), np.uint64), n > 0
+            if some.any():
+                sums[some] = np.add.reduceat(mix(hashes.view(np.uint64)), first[:-1][some])
             weight = np.zeros(len(hashes), np.int64)
             if len(common["shingle"]):
                 at = np.minimum(np.searchsorted(common["shingle"], hashes), len(common["shingle"]) - 1)
                 weight = np.where(common["shingle"][at] == hashes, common["n"][at], 0)
-            order = np.lexsort((hashes, weight, owner))
+            # Hashes are in order already, so only the common ones move.
+            order = np.argsort(owner << 32 | np.minimum(weight, (1 << 32) - 1), kind="stable")
             place = np.arange(len(order)) - first[owner]
             spare = n - _least_shared(n, percent)
             # Level m: the place is in the prefix of those that must share m shingles.
@@ -132,10 +152,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                                                          F.min(F.struct(F.coalesce("doc_id", F.lit(-1)), "part")).alias("at"))
     nodes = written(nodes, "sets")
     one = nodes.where("at IS NOT NULL").selectExpr("node", "at.part AS part", "at.col1 AS at")
-    prefix = sets.where("n > 0").withColumn("at", F.coalesce("doc_id", F.lit(-1))).join(one, ["node", "part", "at"])
-    prefix = prefix.dropDuplicates(["node"]).selectExpr("node", "n", "inline(arrays_zip(shingles, levels))")
-    prefix = prefix.withColumnsRenamed({"shingles": "shingle", "levels": "level"})
-    edges = _candidates(written(prefix, "prefix-shingles"), percent)
+    edges = _candidates(_shared(sets), percent)
     groups = components(edges)
     links = written(_verified(rows, one, nodes, groups, size, percent), "links")
 
@@ -150,10 +167,49 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     )
 
 
-def _candidates(prefix: DataFrame, percent: int) -> DataFrame:
+def _shared(sets: DataFrame) -> DataFrame:
+    """The prefix shingles that more than one set has, with the number of sets.
+
+    Most shingles are one document's alone.  Tasks first send one row for each
+    distinct shingle of their partition, and learn which others have it, too;
+    then only shared shingles move with their sets."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if batch.num_rows:
+                held = held or Held(batch.column("part")[0].as_py())
+                hashes = batch.column("shingles").flatten().to_numpy()
+                yield from held.add(hashes, np.zeros(len(hashes), np.int64))
+        if held:
+            yield from held.flush()
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if known is None:
+                table = own_part(found, batch.column("part")[0].as_py())
+                known = np.sort(table.column("hash").to_numpy()) if table else np.zeros(0, np.int64)
+            lengths = batch.column("shingles").value_lengths().to_numpy()
+            hashes, levels = (batch.column(c).flatten().to_numpy() for c in ("shingles", "levels"))
+            hit = member(hashes, known)[0]
+            node, n = (np.repeat(batch.column(c).to_numpy(), lengths)[hit] for c in ("node", "n"))
+            yield pa.RecordBatch.from_pydict({"shingle": hashes[hit], "node": node, "n": n, "level": levels[hit]})
+
+    rows = sets.where("n > 0").select("node", "n", "shingles", "levels", F.spark_partition_id().alias("part"))
+    counts = rows.mapInArrow(distinct, HELD_FIELDS).select("hash", "part", "n")
+    counts = counts.withColumn("n", F.sum("n").over(Window.partitionBy("hash"))).where("n > 1")
+    found = write_parts(counts.select("hash", "part").distinct(), "shared-shingles")
+    prefix = rows.mapInArrow(shared, "shingle long, node long, n long, level int").dropDuplicates(["shingle", "node"])
+    prefix = written(prefix, "prefixes")
+    return prefix.join(prefix.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "shingle")
+
+
+def _candidates(rows: DataFrame, percent: int) -> DataFrame:
     """Edges that connect all sets which may be linked."""
-    shared = prefix.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    rows = written(prefix.join(shared, "shingle"), "shared-shingles")
+    rows = written(rows, "shared-prefixes")
     # Reading the sets of m's prefix shingles, and comparing those that share m of them.
     cost = [F.sum(F.when(F.col("level") <= m, F.col("sets"))) * (1 + VERIFY_COST / m) for m in MATCHES]
     most = f"cast(ceil(n * {percent} / 100) AS int)"
@@ -227,7 +283,7 @@ def _verified(rows: DataFrame, one: DataFrame, nodes: DataFrame, groups: DataFra
         return pa.table({"node": node[some], "root": node[reach[some]], "links": (linked @ copies)[some]})
 
     keys = ["root", "low", "high"]
-    return held.groupBy(*keys).applyInArrow(lambda t: compare(t), "node long, root long, links long")
+    return held.groupBy(*keys).applyInArrow(compare, "node long, root long, links long")
 
 
 def _linked(hashes: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:

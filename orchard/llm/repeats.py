@@ -18,83 +18,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orchard.llm.text import open_folder, shingles, signed, split_words, text_slices, written
-from orchard.session import run_folder
+from orchard.llm.partwise import HELD_FIELDS, Held, member, own_part, steady, write_parts
+from orchard.llm.text import shingles, signed, split_words, text_slices
 
-HELD_HASHES = 4_000_000
 LAST = (1 << 63) - 1
 
 
-def steady(docs: DataFrame) -> DataFrame:
-    """``docs`` with partitions that are the same in every run: a plain read of
-    files is; anything that shuffles is written first."""
-    plan = docs._jdf.queryExecution().executedPlan().toString()
-    return docs if "FileScan" in plan and "Exchange" not in plan else written(docs, "texts")
-
-
-def own_part(folder: str, part: int) -> pa.Table | None:
-    """What the level before found for one input partition."""
-    files, path = open_folder(f"{folder}/part={part}")
-    if files.get_file_info(path).type == pafs.FileType.NotFound:
-        return None
-    names = [f for f in files.get_file_info(pafs.FileSelector(path)) if f.path.endswith(".parquet")]
-    return pa.concat_tables([pq.ParquetFile(files.open_input_file(f.path)).read() for f in names])
-
-
-def write_parts(rows: DataFrame, job: str) -> str:
-    folder = run_folder(rows.sparkSession, job)
-    rows.repartition("part").write.partitionBy("part").parquet(folder)
-    return folder
-
-
-def _member(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each value is in the sorted array ``among``, and where."""
-    if not len(among):
-        return np.zeros(len(values), bool), np.zeros(len(values), int)
-    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
-    return among[at] == values, at
-
-
-class _Held:
-    """Distinct hashes of a task with the lowest and highest id and the number of
-    documents that have them, merged until ``HELD_HASHES`` are held."""
-
-    def __init__(self, part: int) -> None:
-        self.part, self.rows, self.size = part, [], 0
-
-    def add(self, hashes: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-        self.rows.append((hashes, ids, ids, np.ones(len(ids), np.int64)))
-        self.size += len(hashes)
-        if self.size > HELD_HASHES:
-            self._merge()
-            if self.size > HELD_HASHES // 2:
-                yield from self.flush()
-
-    def _merge(self) -> None:
-        hashes, low, high, n = (np.concatenate(c) for c in zip(*self.rows))
-        order = np.argsort(hashes, kind="stable")
-        hashes = hashes[order]
-        starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, int)
-        if len(starts):
-            low, high, n = (f.reduceat(c[order], starts) for f, c in ((np.minimum, low), (np.maximum, high), (np.add, n)))
-        self.rows, self.size = [(hashes[starts], low, high, n)], len(starts)
-
-    def flush(self) -> Iterator[pa.RecordBatch]:
-        if self.rows:
-            self._merge()
-            hashes, low, high, n = self.rows[0]
-            for at in range(0, len(hashes), 100_000):
-                cut = slice(at, at + 100_000)
-                columns = {"hash": hashes[cut], "low": low[cut], "high": high[cut], "n": n[cut]}
-                yield pa.RecordBatch.from_pydict(columns | {"part": np.full(len(hashes[cut]), self.part, np.int32)})
-        self.rows, self.size = [], 0
-
-
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """Remove from each row of ``docs`` (doc_id, text) every word inside a run of
     ``window`` words that also starts in a document with a smaller id.
@@ -123,7 +55,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     def half_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for part in text_slices(batches):
-            held = held or _Held(part.column("part")[0].as_py())
+            held = held or Held(part.column("part")[0].as_py())
             words, _, at, ids = windows(part)
             # Once per document: neighbours share a seed, the rest is sorted out.
             pairs = np.unique(np.rec.fromarrays([words.owner[at], seeds(words)[at], ids[at]], names="row,hash,id"))
@@ -135,11 +67,11 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         held = None
         for part in text_slices(batches):
             if held is None:
-                held = _Held(number := part.column("part")[0].as_py())
+                held = Held(number := part.column("part")[0].as_py())
                 found = own_part(repeated_halves, number)
                 found = np.sort(found.column("hash").to_numpy()) if found else np.zeros(0, np.int64)
             words, hashes, at, ids = windows(part)
-            at = at[_member(seeds(words)[at], found)[0]]
+            at = at[member(seeds(words)[at], found)[0]]
             yield from held.add(hashes[at], ids[at])
         if held:
             yield from held.flush()
@@ -152,7 +84,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                 found = table.sort_by("hash") if table else pa.table({"hash": np.zeros(0, np.int64), "first": np.zeros(0, np.int64)})
                 known, first = found.column("hash").to_numpy(), found.column("first").to_numpy()
             words, hashes, at, ids = windows(part)
-            hit, where = _member(hashes[at], known)
+            hit, where = member(hashes[at], known)
             at = at[hit][first[where[hit]] < ids[at[hit]]]
             edges = np.zeros(len(ids) + 1, np.int64)
             edges[at] += 1
@@ -162,11 +94,10 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
             columns = [part.column("doc_id"), pa.array(words.counts), pa.array(gone), pa.array(kept, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
 
-    fields = "hash long, low long, high long, n long, part int"
     each = Window.partitionBy("hash")  # at most one row per input partition and flush
-    halves = rows.mapInArrow(half_windows, fields).select("hash", "part", "n").withColumn("n", F.sum("n").over(each))
+    halves = rows.mapInArrow(half_windows, HELD_FIELDS).select("hash", "part", "n").withColumn("n", F.sum("n").over(each))
     repeated_halves = write_parts(halves.where("n > 1").select("hash", "part").distinct(), "half-windows")
-    whole = rows.mapInArrow(whole_windows, fields).select("hash", "part", "low", "high")
+    whole = rows.mapInArrow(whole_windows, HELD_FIELDS).select("hash", "part", "low", "high")
     whole = whole.withColumn("first", F.min("low").over(each)).where("first < high")
     repeated = write_parts(whole.select("hash", "first", "part").distinct(), "windows")
     return rows.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from orchard.llm import repeats
+from orchard.llm import partwise, repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -31,7 +31,7 @@ def brute(rows, size):
 
 @pytest.mark.parametrize(("size", "held"), [(5, 10**6), (6, 40), (1, 10**6), (13, 500)])
 def test_equals_brute_force(spark, monkeypatch, size, held):
-    monkeypatch.setattr(repeats, "HELD_HASHES", held)
+    monkeypatch.setattr(partwise, "HELD_HASHES", held)
     rng = random.Random(size)
     some = lambda n, of: " ".join(rng.choice(["a", "B", "é,", "dd", "ee", "f.", "g"][:of]) for _ in range(n))
     shared = [some(rng.randint(3, 30), 7) for _ in range(6)]

@@ -37,7 +37,8 @@ FOOTER = struct.Struct("<IBI")
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 NO_ID = -(1 << 63)
 
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_500_000
+BETWEEN = "|"
 MANIFEST = "file string, first_id long, documents long, tokens long"
 
 
@@ -120,6 +121,10 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {"": b""}
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        ignores_case = self._ids(["THE Word"]) == self._ids(["the word"])
+        (self.between,) = self._ids([BETWEEN])[0]
+        self.fold = bytes.lower if ignores_case else bytes  # A-Z only
         apart = [x for t in ("one", "two,", "3") for x in self._ids([t])[0]]
         if self._ids([" one \n two,\t3"])[0] != apart:
             raise ValueError(f"{tokenizer_file} keeps white space, so words can't be encoded alone")
@@ -127,12 +132,33 @@ class WordTokenizer:
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _words(self, text: str) -> list[str]:
+        plain = self.fold(text.encode()).decode()
+        if any(t in plain for t in self.added):  # spelt with capitals, these are ordinary text
+            plain = text
+        return plain.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+
+    def _learn(self, words: set[str]) -> None:
+        # A full stop or comma after a letter is a token of its own.
+        ended = {w for w in words if w[-1] in ".," and w[-2:-1].isalpha()}
+        new = list({w[:-1] for w in ended} | {w[-1] for w in ended} | words - ended)
+        new = [w for w in new if w not in self.known]
+        # Many words at a time, told apart by the token between them.
+        alone = [w for w in new if BETWEEN in w]
+        self.known.update(zip(alone, (np.array(ids, "<u4").tobytes() for ids in self._ids(alone))))
+        new = [w for w in new if BETWEEN not in w]
+        groups = [new[k : k + 50] for k in range(0, len(new), 50)]
+        for group, ids in zip(groups, self._ids([f" {BETWEEN} ".join([*g, ""]) for g in groups])):
+            ids = np.array(ids, "<u4")
+            ends, data = (4 * np.flatnonzero(ids == self.between)).tolist(), ids.tobytes()
+            self.known.update(zip(group, map(data.__getitem__, map(slice, [0, *(e + 4 for e in ends)], ends))))
+        self.known.update({w: self.known[w[:-1]] + self.known[w[-1]] for w in ended})
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+        split = [self._words(t) for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known = {"": b""}
-        new = list({w for words in split for w in words if w not in self.known})
-        self.known.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self._ids(new))))
+        self._learn({w for w in set().union(*split) if w not in self.known})
         return (b"".join(map(self.known.__getitem__, words)) for words in split)
 
 

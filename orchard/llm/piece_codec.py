@@ -28,8 +28,8 @@ from orchard.llm.text import text_slices
 MARK = "▁"
 # Space marks belong to the word after them; no piece holds a line feed.
 WORD = re.compile(f"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
-KNOWN_WORDS = 300_000
-KNOWN_PAIRS = 500_000
+KNOWN_WORDS = 200_000
+KNOWN_PAIRS = 250_000
 
 
 class PieceCodec:

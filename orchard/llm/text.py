@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orchard.session import run_folder
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _POSITIONS = 1 << 16
 
 SPACE = np.zeros(256, bool)

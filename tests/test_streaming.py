@@ -141,3 +141,13 @@ def test_future_dated_sale_does_not_close_open_days(spark, out_dir):
     # The future-dated day is not closed yet, but its row is in a written
     # partial group or still held in state; nothing was dropped as late.
     assert S.late_line_count(spark, out).collect()[0].late_lines == 0
+
+
+def test_one_delivery_over_several_batches_loads_completely(spark, out_dir):
+    landing = os.path.join(out_dir, "landing")
+    for k in range(3):
+        rows = [(str(k), "2024-01-01", "1.00", "1", "big.csv", 10 * k + n, _day(0)) for n in range(3)]
+        again = [("9", "2024-01-01", "1.00", "1", "big.csv", n, _day(2)) for n in range(3)]
+        _land(spark, landing, f"part{k}", rows + rows[:1] + again * (k == 2), 1_700_000_000 + k)
+    loaded = S.load_sales_files(spark, landing, os.path.join(out_dir, "table"), files_per_batch=1)
+    assert sorted((r.line_no, r.product_id) for r in loaded.collect()) == [(10 * k + n, k) for k in range(3) for n in range(3)]

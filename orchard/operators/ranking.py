@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.session import run_folder
+
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The ``k`` first rows of ``df`` by ``order`` with a 1-based rank.
@@ -31,6 +33,16 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def _in_ranges(df: DataFrame, order: Sequence[Column], part: str) -> DataFrame:
+    """``df`` in range partitions by ``order``, numbered in ``part`` and written
+    once: Spark samples the boundaries anew for each use of a range partitioning,
+    so positions and offsets must come from the same rows."""
+    ranged = df.repartitionByRange(*order).withColumn(part, F.spark_partition_id())
+    path = run_folder(df.sparkSession, "ranges")
+    ranged.write.parquet(path)
+    return df.sparkSession.read.schema(ranged.schema).parquet(path)
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Number every row of ``df`` 1..n by ``order`` (ties broken by ``order``
     only, so make it total) without a single-partition window.
@@ -40,7 +52,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
     partition, so it is tiny) shifts them to global positions.
     """
     part = "__part"
-    ranged = df.repartitionByRange(*order).withColumn(part, F.spark_partition_id())
+    ranged = _in_ranges(df, order, part)
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy(part).orderBy(*order))
     )
@@ -72,7 +84,7 @@ def global_running_sum(
     from a prefix sum over one row per partition.
     """
     part = "__part"
-    ranged = df.repartitionByRange(*order).withColumn(part, F.spark_partition_id())
+    ranged = _in_ranges(df, order, part)
     within = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("__n", F.count(F.lit(1)).over(within)).withColumn(
         "__s", F.sum(value).over(within)

@@ -8,10 +8,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orchard.operators.ranking import global_row_number
 from orchard.sources.tables import PRODUCTS_SCHEMA, SALES_TEXT_FIELDS, USER_FIELDS
 
 
@@ -20,9 +19,9 @@ def read_users_jsonl(spark: SparkSession, path: str, strict: bool = True) -> Dat
 
     ``strict`` fails on a malformed line; otherwise such lines are dropped.
     Input order is (file path, split start, position in split); Spark packs
-    files into tasks by size, so a plain row id does not follow it.  The
-    position is numbered with a range-partitioned row number, not a
-    single-partition sort.
+    files into tasks by size, so a plain row id does not follow it.  Rows are
+    numbered inside their split, and a running count over the splits (one row
+    each) moves them to their place in the whole input.
     """
     mode = "FAILFAST" if strict else "DROPMALFORMED"
     df = spark.read.schema(USER_FIELDS).option("mode", mode).json(path)
@@ -32,9 +31,12 @@ def read_users_jsonl(spark: SparkSession, path: str, strict: bool = True) -> Dat
         F.monotonically_increasing_id().alias("__pos"),
         *[f.name for f in USER_FIELDS.fields],
     )
-    numbered = global_row_number(placed, [F.col("__file"), F.col("__block"), F.col("__pos")], "line_no")
-    return numbered.select(
-        F.col("line_no").cast("bigint").alias("line_no"), *[f.name for f in USER_FIELDS.fields]
+    split = ["__file", "__block"]
+    before = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(*split).count().withColumn("__offset", F.coalesce(F.sum("count").over(before), F.lit(0)))
+    local = placed.withColumn("__local", F.row_number().over(Window.partitionBy(*split).orderBy("__pos")))
+    return local.join(offsets, split).select(
+        (F.col("__offset") + F.col("__local")).cast("bigint").alias("line_no"), *[f.name for f in USER_FIELDS.fields]
     )
 
 

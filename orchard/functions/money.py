@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 # they become doubles only at the end.
 BALANCE_TYPE = DecimalType(38, 6)
 
-_SIGNED_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_SIGNED_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def balance_value(text: Column | str) -> Column:

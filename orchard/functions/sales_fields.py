@@ -14,9 +14,9 @@ from pyspark.sql.types import DecimalType
 
 PRICE_TYPE = DecimalType(38, 2)
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Field names in the order a quarantine reason reports them.
 SALES_FIELDS = ("product_id", "sale_date", "sale_price", "quantity")

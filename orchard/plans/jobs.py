@@ -233,7 +233,7 @@ def _export_report(spark, tables_dir, out_dir, semantics) -> DataFrame:
     out = _out(spark, out_dir, f"top_product_report_{semantics}")
     sales = revenue.valid_sales(tables.product_sales(spark, tables_dir), keep=())
     report = revenue.top_product_report(sales, tables.products(spark, tables_dir), 3, semantics)
-    sinks.write_new_folder(report.coalesce(1), out)
+    sinks.write_new_folder(report.repartition(1), out)
     return sinks.read_json_records(spark, out, TOP_PRODUCT_REPORT_SCHEMA)
 
 
@@ -280,7 +280,7 @@ def run_all_reports(spark: SparkSession, tables_dir: str, out_dir: str | None =
     catalog = tables.products(spark, tables_dir)
     sinks.write_new_folder(revenue.top_products(sales, 3).coalesce(1), path["top_products"])
     report = revenue.top_product_report(sales, catalog, 3, "documented")
-    sinks.write_new_folder(report.coalesce(1), path["top_product_report"])
+    sinks.write_new_folder(report.repartition(1), path["top_product_report"])
 
     counts = [
         spark.read.text(path[name]).agg(F.count(F.lit(1)).alias("rows")).select(

@@ -41,12 +41,16 @@ def read_users_jsonl(spark: SparkSession, path: str, strict: bool = True) -> Dat
 
 
 def read_products_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
-    """Catalog rows; quoted fields may hold commas."""
+    """Catalog rows; quoted fields may hold commas.  Every field of a row is
+    parsed, even where a query reads few columns, so a bad row always fails."""
     return (
         spark.read.schema(PRODUCTS_SCHEMA)
         .option("header", str(header).lower())
         .option("mode", "FAILFAST")
+        .option("columnPruning", "false")
         .csv(path)
+        # Always true; it makes every query read, and so convert, the id.
+        .where("product_id IS NULL OR length(cast(product_id AS string)) > 0")
     )
 
 

@@ -4,7 +4,8 @@ A line is accepted when, after removing one leading byte-order mark (U+FEFF)
 and surrounding whitespace, it is exactly one JSON object.  Spark's JSON
 parser stops after the first value and ignores what follows, so the line is
 parsed wrapped in ``[...]`` as an array: trailing text or a second value then
-makes the array invalid or longer than one element.  Parser leniencies that
+makes the array invalid or longer than one element; it must also parse as the
+one value of an object.  Parser leniencies that
 would accept non-JSON (single quotes, ``NaN``) are switched off.
 """
 
@@ -35,7 +36,9 @@ def clean_line(line: Column | str) -> Column:
 def is_single_object(clean: Column) -> Column:
     """True when ``clean`` (see ``clean_line``) is exactly one JSON object."""
     wrapped = F.from_json(F.concat(F.lit("["), clean, F.lit("]")), "array<string>", STRICT_JSON)
-    one = clean.startswith("{") & clean.endswith("}") & (F.size(wrapped) == 1)
+    # Brackets in the line could close the array early, but not this object, too.
+    named = F.from_json(F.concat(F.lit('{"r":'), clean, F.lit("}")), "map<string,string>", STRICT_JSON)
+    one = clean.startswith("{") & clean.endswith("}") & (F.size(wrapped) == 1) & (F.size(named) == 1)
     return F.coalesce(one, F.lit(False))
 
 

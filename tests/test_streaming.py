@@ -138,8 +138,8 @@ def test_future_dated_sale_does_not_close_open_days(spark, out_dir):
     days = S.daily_revenue_with_cutoff(spark, landing, out, 2, 1)
     got = {(r.product_id, str(r.sale_date)): (r.revenue, r.lines) for r in days.collect()}
     assert got[(1, "2024-01-01")] == (Decimal("3.00"), 2)
-    # The future-dated day is not closed yet, but its row is in a written
-    # partial group or still held in state; nothing was dropped as late.
+    # The future-dated day is not closed yet; nothing was dropped as late.
+    assert all(day < "2024-02-15" for _, day in got)
     assert S.late_line_count(spark, out).collect()[0].late_lines == 0
 
 

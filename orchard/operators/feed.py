@@ -6,7 +6,9 @@ projection, so parsing scales with the number of tasks reading the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.json_lines import clean_line, is_single_object, parse_object, text_only
@@ -86,3 +88,14 @@ def feed_user_profiles(lines: DataFrame) -> DataFrame:
     key = list(FEED_KEY)
     parted = parse_user_feed(lines).repartition(*key)
     return U.profiles(parted, key, partitioned=True)
+
+
+def user_records(parsed: DataFrame, order: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Parsed lines as user records in one input order: ``line_no`` goes by
+    ``order``, which tells files apart, then by line.  The running offset is taken
+    over one row per file."""
+    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    files = parsed.groupBy(*order).agg(F.max("line_no").alias("__last"))
+    files = files.select(*order, F.coalesce(F.sum("__last").over(before), F.lit(0)).alias("__before"))
+    fields = [f.name for f in USER_FIELDS.fields]
+    return parsed.join(files, list(order)).select((F.col("__before") + F.col("line_no")).alias("line_no"), *fields)

@@ -71,15 +71,15 @@ def quarantined_sales(raw: DataFrame) -> DataFrame:
     )
 
 
-def require_valid_sales(raw: DataFrame) -> DataFrame:
+def require_valid_sales(raw: DataFrame, keep: Sequence[str] = LOAD_COLUMNS) -> DataFrame:
     """Strict reading: raise on the first line with a field that does not
-    parse (naming the file, line and field); otherwise return the typed rows.
-    The check is one probe for a single bad row, not a count."""
-    bad = quarantined_sales(raw).select("file_name", "line_no", "reason").limit(1).collect()
+    parse (naming the field, and its file and line if kept); otherwise return the typed
+    rows.  The check is one probe for a single bad row, not a count."""
+    bad = parse_sales(raw, keep, raw_text=False).where(F.col("reason").isNotNull()).select(*keep, "reason").limit(1).collect()
     if bad:
-        row = bad[0]
-        raise ValueError(f"{row.file_name}:{row.line_no}: {row.reason} does not parse")
-    return valid_sales(raw)
+        place = ":".join(str(bad[0][c]) for c in ("file_name", "line_no") if c in keep)
+        raise ValueError(f"{place}: {bad[0].reason} does not parse")
+    return valid_sales(raw, keep)
 
 
 def line_revenue() -> Column:
@@ -277,6 +277,18 @@ def late_arrival_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def monthly_restatements(sales: DataFrame) -> DataFrame:
+    """Per month of sale and month of landing (UTC): lines, the revenue that
+    landed then, and ``revenue_known``, all of the sale month's revenue landed
+    by then.  The window runs over monthly totals."""
+    sale_month, landed_month = F.trunc("sale_date", "month"), F.trunc(utc_date("landed_at"), "month")
+    monthly = sales.groupBy(sale_month.alias("sale_month"), landed_month.alias("landed_month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(line_revenue()).alias("revenue")
+    )
+    so_far = Window.partitionBy("sale_month").orderBy("landed_month")
+    return monthly.withColumn("revenue_known", F.sum("revenue").over(so_far).cast(MONEY))
+
+
 def unsold_products(products: DataFrame, sales: DataFrame) -> DataFrame:
     """Catalog ids that no valid sales line refers to.  Sold ids are reduced to
     distinct values (map-side) before the anti join."""

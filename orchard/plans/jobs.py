@@ -26,10 +26,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from orchard.operators import feed, revenue
+from orchard.operators import deliveries, feed, revenue
 from orchard.operators import users as U
 from orchard.session import run_folder
-from orchard.sources import sinks, tables
+from orchard.sources import files, sinks, tables
 
 MONEY = DecimalType(38, 2)
 
@@ -194,31 +194,53 @@ def export_parsed_user_feed(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(records)
 
 
+def export_user_feed_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the user lines that are not exactly one JSON object and return them."""
+    out = _out(spark, out_dir, "user_feed_quarantine")
+    lines = tables.user_feed_lines(spark, tables_dir)
+    sinks.write_json_records(feed.user_feed_quarantine(lines), out)
+    return sinks.read_json_records(spark, out, tables.FILE_LINES_SCHEMA)
+
+
 # ------------------------------------------------------------------ sales
 
 
 def export_parsed_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed valid sales (Parquet, ``sales/``) and rejected lines with their
-    reason (``quarantine/``).  The raw lines are parsed once and both outputs
-    are split from that one pass."""
+    reason (``quarantine/``).  Lines are read for each of the two: parsing twice
+    costs less than holding the whole table between the writes."""
     out = _out(spark, out_dir, "sales")
-    parsed = revenue.parse_sales(tables.product_sales(spark, tables_dir))
-    parsed = parsed.persist()
-    sales_path, quarantine_path = os.path.join(out, "sales"), os.path.join(out, "quarantine")
-    valid = parsed.where(F.col("reason").isNull()).select(*revenue.TYPED_COLUMNS, *revenue.LOAD_COLUMNS)
-    bad = parsed.where(F.col("reason").isNotNull()).select(
-        *[F.col(f"raw_{c}").alias(c) for c in revenue.TYPED_COLUMNS], *revenue.LOAD_COLUMNS, "reason"
-    )
-    valid.write.mode("overwrite").parquet(sales_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    parsed.unpersist()
+    export_sales_quarantine(spark, tables_dir, out)
+    sales_path = os.path.join(out, "sales")
+    revenue.valid_sales(tables.product_sales(spark, tables_dir)).write.mode("overwrite").parquet(sales_path)
     return spark.read.schema(TYPED_SALES_SCHEMA).parquet(sales_path)
 
 
 def export_sales_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "sales")
-    export_parsed_sales(spark, tables_dir, out)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(os.path.join(out, "quarantine"))
+    """Write only the rejected lines with their reason (``quarantine/``)."""
+    path = os.path.join(_out(spark, out_dir, "sales"), "quarantine")
+    revenue.quarantined_sales(tables.product_sales(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+
+
+def load_csv_files_strictly(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load delivered catalog and sales files into typed tables (``catalog/``,
+    ``sales/``), refusing a whole file for one bad line.  Returns one row per
+    file with its line counts, its first bad line and whether it was accepted."""
+    out = _out(spark, out_dir, "strict_load")
+    checks = os.path.join(out, "files")
+    sources = {
+        "catalog": (deliveries.parse_catalog_lines(tables.catalog_file_lines(spark, tables_dir)), deliveries.CATALOG_FIELDS),
+        "sales": (deliveries.parse_sales_lines(tables.sales_file_lines(spark, tables_dir)), revenue.TYPED_COLUMNS),
+    }
+    found = [deliveries.check_files(lines, len(c)).select(F.lit(s).alias("source"), "*") for s, (lines, c) in sources.items()]
+    found[0].unionByName(found[1]).write.mode("overwrite").parquet(checks)
+    checked = spark.read.parquet(checks)
+    for source, (lines, columns) in sources.items():
+        good = checked.where((F.col("source") == source) & F.col("accepted")).select("file_name")
+        rows = lines.select("file_name", "line_no", *columns).join(good, "file_name", "left_semi")
+        rows.write.mode("overwrite").parquet(os.path.join(out, source))
+    return checked
 
 
 def export_top_products(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -258,26 +280,19 @@ REPORT_ORDER = (
 )
 
 
-def run_all_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the user file, catalog and sales, then write the five reports in
-    order: profiles, J-initial profiles, summary (JSON, replacing earlier
-    output), top products and the top-product report (new folders, failing if
-    they exist).  A failing user report stops the run before the sales
-    reports.  Returns ``report, rows`` counted from the written outputs."""
-    out = _out(spark, out_dir, "all_reports")
+def write_reports(spark: SparkSession, users: DataFrame, sales: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
+    """Write the five reports in order: profiles, J-initial profiles, summary
+    (JSON, replacing earlier output), top products and the top-product report
+    (new folders, failing if they exist).  A failing user report stops the run
+    before the sales reports.  Returns ``report, rows`` counted from the outputs."""
     path = {name: os.path.join(out, name) for name in REPORT_ORDER}
-
-    users = _users(spark, tables_dir)
-    profiles = U.profiles(users)
-    sinks.write_json_records(profiles, path["user_profiles"], order=["line_no"])
+    sinks.write_json_records(U.profiles(users), path["user_profiles"], order=["line_no"])
     # The initial filter reads the written profiles: no second word pipeline.
     written = sinks.read_json_records(spark, path["user_profiles"], PROFILE_SCHEMA)
     sinks.write_json_records(U.by_initial(written, ("J",)), path["profiles_by_initial"], order=["line_no"])
     summary = U.user_summary(users, "documented")
     sinks.write_json_records(sinks.nest_summary(summary).coalesce(1), path["user_summary"])
 
-    sales = revenue.valid_sales(tables.product_sales(spark, tables_dir), keep=())
-    catalog = tables.products(spark, tables_dir)
     sinks.write_new_folder(revenue.top_products(sales, 3).coalesce(1), path["top_products"])
     report = revenue.top_product_report(sales, catalog, 3, "documented")
     sinks.write_new_folder(report.repartition(1), path["top_product_report"])
@@ -291,6 +306,54 @@ def run_all_reports(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return reduce(DataFrame.unionByName, counts)
 
 
+def run_all_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All five reports (see ``write_reports``) from the tables of users, sales
+    and products; fails on an empty user table."""
+    users = _users(spark, tables_dir)
+    sales = revenue.valid_sales(tables.product_sales(spark, tables_dir), keep=())
+    return write_reports(spark, users, sales, tables.products(spark, tables_dir), _out(spark, out_dir, "all_reports"))
+
+
+def run_reports_from_files(
+    spark: SparkSession, users_path: str, products_path: str, sales_path: str, out_dir: str, quoted: bool = True
+) -> DataFrame:
+    """All five reports straight from a JSON Lines user file and headerless CSV
+    catalog and sales files.  A line that doesn't parse stops the run.  With
+    ``quoted=False`` quotes in the CSV files are plain text."""
+    users = require_rows(files.read_users_jsonl(spark, users_path), "the user file")
+    sales = files.read_sales_csv(spark, sales_path, quoted=quoted, strict=True)
+    sales = revenue.require_valid_sales(sales, keep=("file_name",))
+    catalog = files.read_products_csv(spark, products_path, quoted=quoted)
+    return write_reports(spark, users, sales, catalog, out_dir)
+
+
+def run_reports_from_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All five reports from delivered lines, setting bad lines aside.
+
+    Accepted lines are parsed once into typed tables (``accepted/``), rejected
+    ones written as they are (``rejected/``).  Returns ``report, rows`` and
+    ``rejected_lines``, those of the deliveries that the report reads."""
+    out = _out(spark, out_dir, "delivered_reports")
+    lines = require_rows(tables.user_feed_lines(spark, tables_dir), "the user files")
+    catalog = deliveries.parse_catalog_lines(tables.catalog_file_lines(spark, tables_dir))
+    sales = deliveries.parse_sales_lines(tables.sales_file_lines(spark, tables_dir))
+    split = {
+        "users": (feed.parse_user_feed(lines), feed.user_feed_quarantine(lines)),
+        "catalog": (catalog.where("accepted").select(*deliveries.CATALOG_FIELDS), catalog.where("NOT accepted")),
+        "sales": (sales.where("accepted").select(*revenue.TYPED_COLUMNS), sales.where("NOT accepted")),
+    }
+    accepted, rejected = {}, {}
+    for source, (good, bad) in split.items():
+        kept, aside = os.path.join(out, "accepted", source), os.path.join(out, "rejected", source)
+        bad.select("file_name", "line_no", "line").write.mode("overwrite").parquet(aside)
+        good.write.mode("overwrite").parquet(kept)
+        accepted[source], rejected[source] = spark.read.parquet(kept), spark.read.parquet(aside).count()
+    counts = write_reports(spark, feed.user_records(accepted["users"]), accepted["sales"], accepted["catalog"], out)
+    bad_lines = F.when(F.col("report") == "top_products", rejected["sales"])
+    bad_lines = bad_lines.when(F.col("report") == "top_product_report", rejected["sales"] + rejected["catalog"])
+    return counts.withColumn("rejected_lines", bad_lines.otherwise(rejected["users"]).cast("long"))
+
+
 # Reference SQL (DuckDB): the row count of each report the whole run writes.
 def _run_all_reports_sql() -> str:
     from orchard.plans.sales import TOP_PRODUCT_REPORT_SQL, TOP_PRODUCTS_SQL

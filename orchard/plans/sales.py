@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orchard.operators import dedupe, revenue
+from orchard.operators import dedupe, demand, revenue
 from orchard.sources import tables
 
 
@@ -114,6 +114,15 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.late_arrival_profile(_raw(spark, tables_dir))
 
 
+def monthly_revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = dedupe.first_delivery_lines(_raw(spark, tables_dir))
+    return revenue.monthly_restatements(revenue.valid_sales(lines, keep=("landed_at",)))
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.demand_forecast(_valid(spark, tables_dir))
+
+
 def approx_distinct_products_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.approx_distinct_products_per_day(_valid(spark, tables_dir))
 
@@ -313,3 +322,16 @@ SELECT row_number() OVER w AS rank, product_id, revenue,
 FROM p
 WINDOW w AS (ORDER BY revenue DESC, product_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+MONTHLY_REVENUE_RESTATEMENTS_SQL = f"""
+WITH product_sales AS (
+  SELECT * FROM product_sales QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY landed_at) = 1),
+valid AS ({VALID_SALES_SQL}),
+monthly AS (
+  SELECT CAST(date_trunc('month', sale_date) AS DATE) AS sale_month,
+         CAST(date_trunc('month', timezone('UTC', landed_at)) AS DATE) AS landed_month, count(*) AS lines,
+         CAST(sum(CAST(sale_price * quantity AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS revenue
+  FROM valid GROUP BY ALL)
+SELECT *, CAST(sum(revenue) OVER (PARTITION BY sale_month ORDER BY landed_month) AS DECIMAL(38,2)) AS revenue_known
+FROM monthly
+"""

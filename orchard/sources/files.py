@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.sources.tables import PRODUCTS_SCHEMA, SALES_TEXT_FIELDS, USER_FIELDS
@@ -40,21 +40,25 @@ def read_users_jsonl(spark: SparkSession, path: str, strict: bool = True) -> Dat
     )
 
 
-def read_products_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
-    """Catalog rows; quoted fields may hold commas.  Every field of a row is
-    parsed, even where a query reads few columns, so a bad row always fails."""
-    return (
-        spark.read.schema(PRODUCTS_SCHEMA)
-        .option("header", str(header).lower())
-        .option("mode", "FAILFAST")
-        .option("columnPruning", "false")
-        .csv(path)
-        # Always true; it makes every query read, and so convert, the id.
-        .where("product_id IS NULL OR length(cast(product_id AS string)) > 0")
-    )
+def _csv(spark: SparkSession, header: bool, quoted: bool, strict: bool = True) -> DataFrameReader:
+    """``strict`` parses every field of a row, even where a query reads few columns,
+    and fails on a row of the wrong width.  An empty quote character turns quoting off."""
+    options = {"header": str(header).lower(), "mode": "FAILFAST" if strict else "PERMISSIVE", "columnPruning": str(not strict).lower()}
+    return spark.read.options(**options, **({"escape": '"'} if quoted else {"quote": ""}))
+
+
+def read_products_csv(spark: SparkSession, path: str, header: bool = False, quoted: bool = True) -> DataFrame:
+    """Catalog rows.  Quoted fields may hold commas and doubled quotes; with
+    ``quoted=False`` quotes are plain text and every comma separates fields."""
+    rows = _csv(spark, header, quoted).schema(PRODUCTS_SCHEMA).csv(path)
+    # Always true; it makes every query read, and so convert, the id.
+    return rows.where("product_id IS NULL OR length(cast(product_id AS string)) > 0")
 
 
-def read_sales_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
-    """Sales lines as four text fields plus the file they came from."""
-    df = spark.read.schema(SALES_TEXT_FIELDS).option("header", str(header).lower()).csv(path)
+def read_sales_csv(
+    spark: SparkSession, path: str, header: bool = False, quoted: bool = True, strict: bool = False
+) -> DataFrame:
+    """Sales lines as four text fields plus the file they came from.  Fields that a
+    short line lacks are null; ``strict`` fails on lines of the wrong width."""
+    df = _csv(spark, header, quoted, strict).schema(SALES_TEXT_FIELDS).csv(path)
     return df.withColumn("file_name", F.col("_metadata.file_path"))

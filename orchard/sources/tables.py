@@ -48,6 +48,12 @@ USER_FEED_LINES_SCHEMA = StructType(
     ]
 )
 
+# Lines of any delivered text file, and when each file arrived.
+FILE_LINES_SCHEMA = USER_FEED_LINES_SCHEMA
+DELIVERED_FILES_SCHEMA = StructType(
+    [StructField("file_name", StringType(), False), StructField("delivered_at", TimestampType(), False)]
+)
+
 PRODUCTS_SCHEMA = StructType(
     [StructField("product_id", LongType(), False), StructField("product_name", StringType())]
 )
@@ -96,3 +102,15 @@ def products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "product_sales", PRODUCT_SALES_SCHEMA)
+
+
+def catalog_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "catalog_file_lines", FILE_LINES_SCHEMA)
+
+
+def sales_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "sales_file_lines", FILE_LINES_SCHEMA)
+
+
+def delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "delivered_files", DELIVERED_FILES_SCHEMA)

@@ -7,19 +7,27 @@ The source is a landing folder of Parquet files holding raw user lines
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orchard.functions.text import words
 from orchard.operators import feed
-from orchard.sources.tables import USER_FEED_LINES_SCHEMA
+from orchard.operators import users as U
+from orchard.sources.tables import DELIVERED_FILES_SCHEMA, USER_FEED_LINES_SCHEMA
 from orchard.streaming.outputs import read_batches, run_to_end, write_batch
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 10) -> DataFrame:
+ARRIVED_LINES_SCHEMA = StructType([*USER_FEED_LINES_SCHEMA.fields, DELIVERED_FILES_SCHEMA["delivered_at"]])
+
+
+def feed_stream(
+    spark: SparkSession, landing_dir: str, files_per_batch: int = 10, schema: StructType = USER_FEED_LINES_SCHEMA
+) -> DataFrame:
     return (
-        spark.readStream.schema(USER_FEED_LINES_SCHEMA)
+        spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
@@ -63,3 +71,37 @@ def corpus_word_counts(spark: SparkSession, landing_dir: str, out_dir: str, file
 def current_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     updates = read_batches(spark, os.path.join(out_dir, "counts"))
     return updates.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
+
+
+def summaries(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 10) -> DataFrame:
+    """After each delivered file, the user summary of all files so far.
+
+    Landed rows also carry ``delivered_at``; files count in that order (ties: file
+    name), and a batch never brings a file older than those of earlier batches.
+    Accepted lines are parsed once into ``out_dir/records``.  A summary reads all
+    records so far, since medians and tied words can't be updated from the last
+    one.  Returns ``file_name, delivered_at`` and the summary's columns."""
+    records_dir, summaries_dir = os.path.join(out_dir, "records"), os.path.join(out_dir, "summaries")
+    order = ("delivered_at", "file_name")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"))
+        write_batch(feed.parse_user_feed(batch).join(arrived, "file_name"), records_dir, batch_id)
+        records = read_batches(spark, records_dir).where(F.col("batch_id") <= batch_id)
+        # One row per file of this batch; instants as numbers keep their microseconds.
+        moments = arrived.select(F.unix_micros("delivered_at").alias("at"), "file_name").orderBy("at", "file_name")
+        states = []
+        for at, name in moments.collect():
+            here = F.struct(F.timestamp_micros(F.lit(at)).alias("delivered_at"), F.lit(name).alias("file_name"))
+            so_far = records.where(F.struct(*order) <= here)
+            summary = U.user_summary(feed.user_records(so_far, order))
+            states.append(summary.select(here["file_name"].alias("file_name"), here["delivered_at"].alias("delivered_at"), "*"))
+        if states:
+            write_batch(reduce(DataFrame.unionByName, states), summaries_dir, batch_id)
+
+    lines = feed_stream(spark, landing_dir, files_per_batch, ARRIVED_LINES_SCHEMA)
+    run_to_end(lines.writeStream.foreachBatch(load), os.path.join(out_dir, "_checkpoint"))
+    written = read_batches(spark, summaries_dir)
+    # A file that went on in a later batch has its last summary there.
+    newest = written.groupBy("file_name").agg(F.max("batch_id").alias("batch_id"))
+    return written.join(newest, ["file_name", "batch_id"], "left_semi").drop("batch_id")

@@ -9,7 +9,9 @@ import os
 
 import duckdb
 
-TABLES = ("user_records", "user_feed_lines", "products", "product_sales")
+TABLES = (
+    "user_records", "user_feed_lines", "products", "product_sales", "catalog_file_lines", "sales_file_lines", "delivered_files"
+)
 
 
 def data_dir() -> str:

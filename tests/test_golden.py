@@ -12,8 +12,10 @@ import pytest
 
 from orchard.operators import revenue
 from orchard.operators import users as U
-from orchard.sources.files import read_users_jsonl
+from orchard.plans import jobs
+from orchard.sources.files import read_products_csv, read_users_jsonl
 from orchard.sources.tables import PRODUCT_SALES_SCHEMA, PRODUCTS_SCHEMA
+from orchard.streaming import users as user_streams
 
 USERS_JSONL = r"""{"name":{"first":"Jane","last":"Doe"},"age":30,"isActive":true,"favoriteFruit":"apple","balance":"$1,000.50","posts":[{"post":"b a b"},{"post":"a c"}]}
 {"name":{"first":"jo","last":"Park"},"age":20,"isActive":false,"favoriteFruit":"apple","balance":"$10.00","posts":[{"post":"z z z z z z"}]}
@@ -140,3 +142,70 @@ def test_product_revenue_report_covers_catalog(sales, products):
     rows = {r.product_id: r for r in revenue.product_revenue_report(sales, products).collect()}
     assert rows[4].best_date == dt.date(2020, 1, 5) and rows[4].best_day_revenue == Decimal("75.00")
     assert rows[5].lifetime_revenue == Decimal("0.00") and rows[5].best_date is None
+
+
+@pytest.mark.parametrize("quoted", [True, False])
+def test_all_reports_from_files(spark, out_dir, quoted):
+    users, products, sales = (os.path.join(out_dir, n) for n in ("users.jsonl", "products.csv", "sales.csv"))
+    name = '"Baker\'s ""Best"", Mix"'
+    with open(users, "w", encoding="utf-8") as f:
+        f.write(USERS_JSONL)
+    with open(products, "w", encoding="utf-8") as f:
+        f.writelines(f"{i},{n if i != 2 or not quoted else name}\n" for i, n in PRODUCTS)
+    with open(sales, "w", encoding="utf-8") as f:
+        f.writelines(",".join(row) + "\n" for row in SALES)
+    out = os.path.join(out_dir, "reports")
+    counts = jobs.run_reports_from_files(spark, users, products, sales, out, quoted)
+    assert {r.report: r.rows for r in counts.collect()} == dict(zip(jobs.REPORT_ORDER, (6, 2, 1, 3, 3)))
+    summary = jobs.sinks.read_json_records(spark, os.path.join(out, "user_summary"), jobs._summary_schema("documented"))
+    assert jobs.sinks.flatten_summary(summary).first().asDict() == EXPECTED_SUMMARY["documented"]
+    report = {r.product_id: r.product_name for r in spark.read.json(os.path.join(out, "top_product_report")).collect()}
+    assert report == {1: "Alpha Tea", 2: 'Baker\'s "Best", Mix' if quoted else "Baker's Mix", 3: "Salt & Lime (Large)"}
+
+    with open(sales, "a", encoding="utf-8") as f:
+        f.write("1,2020-13-01,1.00,1\n")
+    with pytest.raises(ValueError, match="sale_date does not parse"):
+        jobs.run_reports_from_files(spark, users, products, sales, os.path.join(out_dir, "second"), quoted)
+
+
+def test_plain_catalog_keeps_quotes(spark, out_dir):
+    path = os.path.join(out_dir, "products.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('1,"Tea"\n2,6" loaf\n')
+    assert {r.product_name for r in read_products_csv(spark, path, quoted=False).collect()} == {'"Tea"', '6" loaf'}
+
+
+def test_reports_from_delivered_lines(spark, out_dir):
+    lines = {
+        "user_feed_lines": [("u1", i + 1, x) for i, x in enumerate(USERS_JSONL.splitlines())] + [("u2", 1, "{broken")],
+        "catalog_file_lines": [("c", i, f'{i},"{n}"') for i, n in PRODUCTS] + [("c", 6, "no id")],
+        "sales_file_lines": [("s", i + 1, ",".join(x)) for i, x in enumerate(SALES)] + [("s", 90 + i, "1,2,3") for i in range(2)],
+    }
+    tables_dir = os.path.join(out_dir, "tables")
+    for name, rows in lines.items():
+        spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    out = os.path.join(out_dir, "reports")
+    got = {r.report: (r.rows, r.rejected_lines) for r in jobs.run_reports_from_lines(spark, tables_dir, out).collect()}
+    assert got == dict(zip(jobs.REPORT_ORDER, ((6, 1), (2, 1), (1, 1), (3, 2), (3, 3))))
+    assert [r.line for r in spark.read.parquet(os.path.join(out, "rejected", "users")).collect()] == ["{broken"]
+
+
+def test_a_summary_after_each_delivery(spark, out_dir):
+    """The first file has only broken lines; the last is cut in two by a restart."""
+    lines = USERS_JSONL.splitlines()
+    day = [dt.datetime(2024, 1, d, 8, 0, 0, 5) for d in (1, 2, 3)]
+    appends = [
+        [("z", 1, "{broken", day[0]), ("b", 1, lines[0], day[1]), ("b", 2, lines[1], day[1])],
+        [("a", 1, lines[2], day[2]), ("a", 2, lines[3], day[2])],
+        [("a", 3, lines[4], day[2]), ("a", 4, lines[5], day[2])],
+    ]
+    landing, out = os.path.join(out_dir, "landing"), os.path.join(out_dir, "out")
+    for rows in appends:
+        spark.createDataFrame(rows, user_streams.ARRIVED_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        found = user_streams.summaries(spark, landing, out)
+    rows = {r.file_name: r.asDict() for r in found.collect()}
+    assert {k: (r.pop("file_name"), r.pop("delivered_at")) for k, r in rows.items()} == {k: (k, d) for k, d in zip("zba", day)}
+    assert rows["a"] == EXPECTED_SUMMARY["documented"]
+    assert (rows["b"]["total_post_count"], rows["b"]["balance_total"], rows["b"]["age_median"]) == (3, 1010.5, 25.0)
+    empty = {k: v for k, v in rows["z"].items() if v is not None}
+    assert empty == {"total_post_count": 0, "balance_total": 0.0, **{k: [] for k in rows["z"] if k.startswith(("fruit_", "most_"))}}

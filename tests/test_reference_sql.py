@@ -6,14 +6,14 @@ import os
 
 import pytest
 
-from orchard.plans import feed, sales, users
+from orchard.plans import deliveries, feed, sales, users
 from tests.compare import assert_same_rows
 
 HELPERS = {"VALID_SALES_SQL", "WORD_SQL_PATTERN", "BALANCE_SQL", "TOKENS_SQL"}
 
 
 def _pairs():
-    for module in (sales, users, feed):
+    for module in (sales, users, feed, deliveries):
         for name in sorted(dir(module)):
             if name.endswith("_SQL") and not name.startswith("_") and name not in HELPERS:
                 yield module, name[: -len("_SQL")].lower(), name

@@ -149,18 +149,19 @@ def approx_distinct_words(tokens: DataFrame, rsd: float = 0.005) -> DataFrame:
 
 
 def heavy_hitter_words(
-    tokens: DataFrame, report_share: float = 0.001, ignore_share: float = 0.0005
+    tokens: DataFrame, report_share: float = 0.001, ignore_share: float = 0.0005, tracked: int = 100_000
 ) -> DataFrame:
     """``word, n_estimate``: every word occurring at least ``report_share`` of
     all occurrences, and none below ``ignore_share``.
 
-    Counts are combined map-side per task and only words above the midpoint
-    threshold leave the final aggregate, so the result holds at most
-    ``1 / midpoint`` rows whatever the vocabulary size.
+    One pass with a frequent-items sketch that tracks at most ``tracked`` words,
+    however large the vocabulary.  Its counts are off by at most ``3.5 / tracked``
+    of all occurrences (0.0035 %), which the midpoint threshold leaves room for.
     """
     threshold = (report_share + ignore_share) / 2
-    total = tokens.agg(F.count(F.lit(1))).scalar()
-    counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") >= F.lit(threshold) * total).select(
-        "word", F.col("n").cast("double").alias("n_estimate")
+    most = int(2 / threshold)  # more words than can reach the threshold
+    sketch = F.expr(f"approx_top_k(word, {most}, {tracked})")
+    found = tokens.agg(F.count(F.lit(1)).alias("total"), sketch.alias("top")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= F.lit(threshold) * F.col("total")).select(
+        F.col("item").alias("word"), F.col("count").cast("double").alias("n_estimate")
     )

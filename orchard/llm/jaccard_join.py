@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.llm.components import components
-from orchard.llm.partwise import HELD_FIELDS, Held, member, own_part, steady, write_parts
+from orchard.llm.partwise import HELD_FIELDS, PART, Held, by_part, member, numbered, own_part, write_parts
 from orchard.llm.text import LOWER, lists, mix, shingles, signed, split_words, text_slices, written
 
 MATCHES = (1, 2, 4, 8)
@@ -116,8 +116,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     (a hash of the text, which tells rows that share an id apart).
     Null texts and texts without words have no shingles and no links.  Rows may
     repeat, and a null id is never a component's id unless all its rows have none."""
-    rows = steady(docs.select(F.col("doc_id").cast("long"), "text"))
-    rows = rows.select("doc_id", "text", F.spark_partition_id().alias("part"), F.xxhash64("text").alias("content"))
+    rows = numbered(docs.select(F.col("doc_id").cast("long"), "text")).withColumn("content", F.xxhash64("text"))
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(rows, size))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,19 +141,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             ends = np.append(0, np.cumsum(keep))[first]
             level = np.maximum(place - spare[owner] + 1, 1)[keep].astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"), part.column("part"), part.column("content"), pa.array(signed(mix(sums + n.astype(np.uint64)))),
+                part.column("doc_id"), part.column("row"), part.column("content"), pa.array(signed(mix(sums + n.astype(np.uint64)))),
                 pa.array(n), lists(hashes[order][keep], ends), lists(level, ends),
-            ], ["doc_id", "part", "content", "node", "n", "shingles", "levels"])
+            ], ["doc_id", "row", "content", "node", "n", "shingles", "levels"])
 
-    fields = "doc_id long, part int, content long, node long, n long, shingles array<long>, levels array<int>"
+    fields = "doc_id long, row long, content long, node long, n long, shingles array<long>, levels array<int>"
     sets = written(rows.mapInArrow(prefixes, fields), "prefixes")
-    nodes = sets.where("n > 0").groupBy("node", "n").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"),
-                                                         F.min(F.struct(F.coalesce("doc_id", F.lit(-1)), "part")).alias("at"))
+    nodes = sets.where("n > 0").groupBy("node", "n").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("row").alias("row"))
     nodes = written(nodes, "sets")
-    one = nodes.where("at IS NOT NULL").selectExpr("node", "at.part AS part", "at.col1 AS at")
     edges = _candidates(_shared(sets), percent)
     groups = components(edges)
-    links = written(_verified(rows, one, nodes, groups, size, percent), "links")
+    links = written(_verified(rows, nodes, groups, size, percent), "links")
 
     roots = components(links.selectExpr("node AS a", "root AS b"))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -171,34 +168,29 @@ def _shared(sets: DataFrame) -> DataFrame:
     """The prefix shingles that more than one set has, with the number of sets.
 
     Most shingles are one document's alone.  Tasks first send one row for each
-    distinct shingle of their partition, and learn which others have it, too;
+    distinct shingle of a part, and learn which others have it, too;
     then only shared shingles move with their sets."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            if batch.num_rows:
-                held = held or Held(batch.column("part")[0].as_py())
+        for number, part in by_part(batches):
+            held = Held(number)
+            for batch in part:
                 hashes = batch.column("shingles").flatten().to_numpy()
                 yield from held.add(hashes, np.zeros(len(hashes), np.int64))
-        if held:
             yield from held.flush()
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            if known is None:
-                table = own_part(found, batch.column("part")[0].as_py())
-                known = np.sort(table.column("hash").to_numpy()) if table else np.zeros(0, np.int64)
-            lengths = batch.column("shingles").value_lengths().to_numpy()
-            hashes, levels = (batch.column(c).flatten().to_numpy() for c in ("shingles", "levels"))
-            hit = member(hashes, known)[0]
-            node, n = (np.repeat(batch.column(c).to_numpy(), lengths)[hit] for c in ("node", "n"))
-            yield pa.RecordBatch.from_pydict({"shingle": hashes[hit], "node": node, "n": n, "level": levels[hit]})
-
-    rows = sets.where("n > 0").select("node", "n", "shingles", "levels", F.spark_partition_id().alias("part"))
+        for number, part in by_part(batches):
+            table = own_part(found, number)
+            known = np.sort(table.column("hash").to_numpy()) if table else np.zeros(0, np.int64)
+            for batch in part:
+                lengths = batch.column("shingles").value_lengths().to_numpy()
+                hashes, levels = (batch.column(c).flatten().to_numpy() for c in ("shingles", "levels"))
+                hit = member(hashes, known)[0]
+                node, n = (np.repeat(batch.column(c).to_numpy(), lengths)[hit] for c in ("node", "n"))
+                yield pa.RecordBatch.from_pydict({"shingle": hashes[hit], "node": node, "n": n, "level": levels[hit]})
+
+    rows = sets.where("n > 0").selectExpr("node", "n", "shingles", "levels", PART)
     counts = rows.mapInArrow(distinct, HELD_FIELDS).select("hash", "part", "n")
     counts = counts.withColumn("n", F.sum("n").over(Window.partitionBy("hash"))).where("n > 1")
     found = write_parts(counts.select("hash", "part").distinct(), "shared-shingles")
@@ -230,36 +222,25 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
     return pairs.where("shared >= needed").select("a", "b").union(star)
 
 
-def _verified(rows: DataFrame, one: DataFrame, nodes: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(rows: DataFrame, nodes: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between the sets of each candidate group: for every linked set, a set
     that its links reach and the number of rows it is linked with."""
     sizes = groups.groupBy("root").agg(F.expr(f"cast(ceil(count(*) / {BLOCK}) AS int) AS blocks"))
-    placed = groups.join(sizes, "root").join(one, "node").join(nodes.select("node", "copies"), "node")
-    wanted = write_parts(placed.select("part", "at", "node", "root", "blocks", "copies"), "wanted-texts")
+    placed = groups.join(sizes, "root").join(nodes.select("node", "row", "copies"), "node")
+    wanted = write_parts(placed.selectExpr(PART, "row", "node", "root", "blocks", "copies"), "wanted-texts")
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = None
-        for part in text_slices(batches):
-            if found is None:
-                table = own_part(wanted, part.column("part")[0].as_py())
-                found = {}
-                for row in table.to_pylist() if table else ():
-                    found.setdefault(row["at"], {})[row["node"]] = row
-            at = [k for k, i in enumerate(part.column("doc_id").to_pylist()) if (-1 if i is None else i) in found]
-            if not at:
+        for number, own in by_part(batches):
+            if (table := own_part(wanted, number)) is None:
                 continue
-            some = part.column("text").take(pa.array(at))
-            hashes, first = shingle_sets(some, size)
-            out = []
-            for k, text, i in zip(range(len(at)), some.to_pylist(), part.column("doc_id").take(pa.array(at)).to_pylist()):
-                own = hashes[first[k] : first[k + 1]]
-                node = int(signed(mix(mix(own).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(own))))[0])
-                if row := found[-1 if i is None else i].pop(node, None):
-                    out.append({c: row[c] for c in ("node", "root", "blocks", "copies")} | {"text": text})
-            if out:
-                yield pa.RecordBatch.from_pylist(out, schema)
-
-    schema = pa.schema([("node", pa.int64()), ("root", pa.int64()), ("blocks", pa.int32()), ("copies", pa.int64()), ("text", pa.string())])
+            table = table.sort_by("row")
+            known, table = table.column("row").to_numpy(), table.select(["node", "root", "blocks", "copies"])
+            for part in text_slices(own):
+                hit, where = member(part.column("row").to_numpy(), known)
+                if hit.any():
+                    found = table.take(pa.array(where[hit])).append_column("text", part.column("text").filter(pa.array(hit)))
+                    yield from found.combine_chunks().to_batches()
+
     held = rows.mapInArrow(texts, "node long, root long, blocks int, copies long, text string")
     # Each block meets every other block of its group once, and itself.
     held = held.withColumn("own", F.expr("cast(pmod(xxhash64(node), blocks) AS int)"))

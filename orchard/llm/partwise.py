@@ -1,37 +1,54 @@
 """Finding what partitions have in common without shuffling their rows.
 
-Tasks send one row for each distinct hash of their partition.  What is found to
-be shared is written to one folder per input partition, and the tasks of the
-next pass over the same partitions read the folder of theirs.  A hash that a
-third of all rows have costs one row per partition, not one per row.
+Rows are written once with the number of the part they belong to.  Tasks send one
+row for each distinct hash of a part.  What is found to be shared is written to one
+folder per part, and the next pass reads the folder of each part it meets.  A hash
+that a third of all rows have costs one row per part, not one per row.
+
+Parts are stored, not taken from the partitions of a read: Spark cuts files by the
+cores it has at that moment, so two passes may cut the same files differently.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orchard.llm.text import open_folder, written
 from orchard.session import run_folder
 
 HELD_HASHES = 4_000_000
 HELD_FIELDS = "hash long, low long, high long, n long, part int"
+#: The part of a row: monotonically_increasing_id has the partition above bit 33.
+PART = "cast(shiftright(row, 33) AS int) AS part"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, written once, with a number of its own for each ``row`` and its ``part``."""
+    return written(docs.withColumn("row", F.monotonically_increasing_id()), "texts").selectExpr("*", PART)
+
+
+def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """The rows of each part in turn.  A task may read several parts, or some rows of one."""
 
+    def cut() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edges = np.flatnonzero(np.diff(batch.column("part").to_numpy(), prepend=-1, append=-1)).tolist()
+            for begin, end in zip(edges[:-1], edges[1:]):
+                yield batch.slice(begin, end - begin)
 
-def steady(docs: DataFrame) -> DataFrame:
-    """``docs`` with partitions that are the same in every run: a plain read of
-    files is; anything that shuffles is written first."""
-    plan = docs._jdf.queryExecution().executedPlan().toString()
-    return docs if "FileScan" in plan and "Exchange" not in plan else written(docs, "texts")
+    return groupby(cut(), key=lambda batch: batch.column("part")[0].as_py())
 
 
 def own_part(folder: str, part: int) -> pa.Table | None:
-    """What the level before found for one input partition."""
+    """What the level before found for one part."""
     files, path = open_folder(f"{folder}/part={part}")
     if files.get_file_info(path).type == pafs.FileType.NotFound:
         return None
@@ -54,7 +71,7 @@ def member(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Held:
-    """Distinct hashes of a task with the lowest and highest id and the number of
+    """Distinct hashes of a part with the lowest and highest id and the number of
     documents that have them, merged until ``HELD_HASHES`` are held."""
 
     def __init__(self, part: int) -> None:

@@ -50,6 +50,16 @@ def test_equals_brute_force(spark, monkeypatch, size, percent, common, block):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id), r.n_links) for r in got) == brute(rows, size, percent)
 
 
+def test_passes_may_cut_the_files_differently(spark, out_dir, changing_splits):
+    rng = random.Random(4)
+    seeds = [[rng.choice("abcdefghijklmnop") + rng.choice("xyz") for _ in range(30)] for _ in range(12)]
+    rows = [(k, " ".join([*seeds[k * 5 % 12], f"end{k}"])) for k in range(48)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(8, "doc_id").write.parquet(f"{out_dir}/docs")
+    changing_splits(jaccard_join)
+    got = jaccard_join.similar_documents(spark.read.parquet(f"{out_dir}/docs"), 3, 80).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id), r.n_links) for r in got) == brute(rows, 3, 80)
+
+
 def test_no_documents(spark):
     assert jaccard_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

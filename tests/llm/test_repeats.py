@@ -43,5 +43,15 @@ def test_equals_brute_force(spark, monkeypatch, size, held):
     assert sum(r[2] > 0 for r in got) > 10
 
 
+def test_passes_may_cut_the_files_differently(spark, out_dir, changing_splits):
+    rng = random.Random(3)
+    shared = [" ".join(rng.choice("abcdefgh") for _ in range(12)) for _ in range(8)]
+    rows = [(k, f"own{k} {shared[k * 5 % 8]} {k}") for k in range(48)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(8, "doc_id").write.parquet(f"{out_dir}/docs")
+    changing_splits(repeats)
+    got = repeats.remove_repeats(spark.read.parquet(f"{out_dir}/docs"), 5).collect()
+    assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept) for r in got) == brute(rows, 5)
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []

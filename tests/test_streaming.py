@@ -92,6 +92,19 @@ def test_daily_cutoff_drops_late_rows(spark, out_dir):
     assert S.late_line_count(spark, out).collect()[0].late_lines >= 1
 
 
+def test_open_days_count_once_everything_has_landed(spark, out_dir):
+    out = os.path.join(out_dir, "cutoff")
+    ahead = [("7", "2025-01-01", "5.00", "1", "x.csv", 1, _day(20)), ("5", "2024-01-19", "0.50", "3", "x.csv", 2, _day(20))]
+    _run_twice(spark, out_dir, lambda landing: S.daily_revenue_with_cutoff(spark, landing, out, 2, 10))
+    _land(spark, os.path.join(out_dir, "landing"), "part3", ahead, 1_700_000_200)
+    S.daily_revenue_with_cutoff(spark, os.path.join(out_dir, "landing"), out, 2, 10)
+    got = {(r.product_id, str(r.sale_date)): (str(r.revenue), r.lines) for r in S.days_at_end(spark, out).collect()}
+    assert got == {
+        (1, "2024-01-01"): ("40.00", 2), (2, "2024-01-01"): ("15.00", 3), (3, "2024-01-01"): ("1.00", 1), (3, "2024-01-02"): ("21.00", 1),
+        (4, "2024-01-09"): ("10.00", 1), (5, "2024-01-19"): ("1.50", 1), (5, "2024-01-20"): ("1.00", 1), (7, "2025-01-01"): ("5.00", 1),
+    }
+
+
 def test_file_load_skips_redelivered_files(spark, out_dir):
     table = os.path.join(out_dir, "table")
     loaded = _run_twice(spark, out_dir, lambda landing: S.load_sales_files(spark, landing, table, 1))

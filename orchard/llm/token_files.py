@@ -139,8 +139,9 @@ class WordTokenizer:
         return plain.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
 
     def _learn(self, words: set[str]) -> None:
-        # A full stop or comma after a letter is a token of its own.
-        ended = {w for w in words if w[-1] in ".," and w[-2:-1].isalpha()}
+        # A full stop or comma after an ASCII letter is a token of its own.  Other letters
+        # may be normalised to a letter and a mark, which joins what follows.
+        ended = {w for w in words if w[-1] in ".," and w[-2:-1].isalpha() and w[-2].isascii()}
         new = list({w[:-1] for w in ended} | {w[-1] for w in ended} | words - ended)
         new = [w for w in new if w not in self.known]
         # Many words at a time, told apart by the token between them.

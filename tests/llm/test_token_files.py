@@ -21,6 +21,7 @@ def test_files_hold_what_the_library_encodes(spark, out_dir, tokenizer_file):
     from tokenizers import Tokenizer
 
     texts = ["One two  THREE\n\n4,5\tsix's", None, "", " \n ", "é ́x y z <|endoftext|> a\x85b\x1cc", "long " * 30_000, "It's. Été., a.. ., .a, <|ENDOFTEXT|> ΣΑΣ, ΣΑΣ x\u0301. e\u0301, 3. 4,"]
+    texts.append("GELD\u0130. \u0130, \u0915\u0958. \u095f, \u09dc. \u09df, \ufb2a. \ufb4b,")  # letters that normalising splits
     rows = [(k * 7 % 50, texts[k % len(texts)], "clash") for k in range(40)] + [(None, "no id", "x"), (7, "again", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(5)
     manifest = F.write_token_files(docs, f"{out_dir}/files", tokenizer_file, end_id=2)

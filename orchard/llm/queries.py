@@ -11,11 +11,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orchard.llm import (
     decontaminate,
+    fill_in_middle,
     jaccard_join,
     lattice_lm,
+    packing,
     piece_codec,
     quality,
     repeats,
@@ -123,3 +126,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of all documents that share 85 % of their four-word shingles."""
     return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def rearranged_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half of all documents rearranged for filling in the middle, and put back."""
+    docs = _table(spark, tables_dir, "documents")
+    return fill_in_middle.fill_in_middle(docs, seed=42, percent=50, suffix_first_percent=80).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored().cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4,096 tokens, one row per piece."""
+    docs = _table(spark, tables_dir, "documents")
+    pieces = packing.pack_documents(docs, _tokenizer("word_bpe_49k.json"), size=4096, end_id=2)
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(tokens) AS ids_crc32", "doc_tokens", "sequence_id", "offset")

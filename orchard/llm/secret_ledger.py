@@ -111,17 +111,19 @@ def find_secrets(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) ->
 
 def mask_secrets(docs: DataFrame, ledger: str, mask: str = "[secret]", rules: Sequence[Rule] = RULES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping
-    spans are masked as one.  Rows without secrets stay as they are."""
+    spans are masked as one.  Rows without secrets and all other columns stay as
+    they are."""
     found = find_secrets(docs, ledger, rules).where("size(spans) > 0").dropDuplicates(["blob"])
     last, span = "element_at(done, -1)", "array(named_struct('start', {}, 'end', {}))"
     apart = f"""aggregate(spans, cast(array() AS array<struct<start:int,end:int>>), (done, s) ->
         if(size(done) > 0 AND s.start < {last}.end,
            concat(slice(done, 1, size(done) - 1), {span.format(f"{last}.start", f"greatest({last}.end, s.end)")}),
            concat(done, {span.format("s.start", "s.end")})))"""
-    found = found.selectExpr("blob AS _blob", f"reverse({apart}) AS _spans")  # from the last, so places stay right
+    found = found.selectExpr("blob", f"reverse({apart}) AS spans")  # from the last, so places stay right
     mask = mask.replace("\\", "\\\\").replace("'", "\\'")
-    masked = f"""if(_spans IS NULL, text, aggregate(_spans, text, (t, s) ->
-        concat(substring(t, 1, s.start), '{mask}', substring(t, s.end + 1))))"""
-    keyed = docs.withColumn("_key", F.expr(BLOB))
-    joined = keyed.join(found, F.col("_key") == F.col("_blob"), "left").withColumn("text", F.expr(masked))
-    return joined.select(*docs.columns)
+    masked = F.expr(f"""if(spans IS NULL, doc.text, aggregate(spans, doc.text, (t, s) ->
+        concat(substring(t, 1, s.start), '{mask}', substring(t, s.end + 1))))""")
+    # Each row travels as one value, so its columns may have any names.
+    keyed = docs.select(F.expr(BLOB).alias("blob"), F.struct("*").alias("doc"))
+    joined = keyed.join(found, "blob", "left")
+    return joined.select(*[(masked if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns])

@@ -19,13 +19,16 @@ from orchard.sources.tables import table_path
 
 TOXIC = 0.7
 # What tells rows apart, as columns that are never null.
-KEY = {"_id": "coalesce(doc_id, -1)", "_no_id": "doc_id IS NULL", "_content": "xxhash64(text)"}
+KEY = {"id": "coalesce(doc_id, -1)", "no_id": "doc_id IS NULL", "content": "xxhash64(text)"}
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that a model trained on the labels finds toxic."""
     model = toxicity.fit(docs, spark.read.parquet(table_path(tables_dir, "labels")))
-    return toxicity.score(docs, model, "_toxicity").where(F.col("_toxicity") < TOXIC).drop("_toxicity")
+    column = "toxicity"
+    while column in map(str.lower, docs.columns):
+        column += "_"
+    return toxicity.score(docs, model, column).where(F.col(column) < TOXIC).drop(column)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,18 +38,20 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     groups = found.where("component IS NOT NULL").groupBy("component")
     kept = groups.agg(F.min(F.struct("doc_id", "content")).alias("first")).select("first.*")
     kept = kept.union(found.where("component IS NULL").select("doc_id", "content"))
-    return _matching(docs, kept, "left_semi").dropDuplicates([*KEY]).drop(*KEY)  # rows may repeat
+    return _matching(docs, kept, "left_semi").dropDuplicates([*KEY]).select("doc.*")  # rows may repeat
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that hold ten words in a row of a benchmark item."""
     items = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return _matching(docs, decontaminate.find_windows(docs, items).where("n_hit > 0"), "left_anti").drop(*KEY)
+    return _matching(docs, decontaminate.find_windows(docs, items).where("n_hit > 0"), "left_anti").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace passwords, access keys and long hexadecimal strings; every document stays."""
     masked = secret_ledger.mask_secrets(docs, run_folder(spark, "secret-ledger"))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -56,9 +61,11 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def _matching(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """Documents whose id and text are (``left_semi``) or aren't (``left_anti``) in ``rows``."""
-    rows = rows.selectExpr("coalesce(doc_id, -1) AS _id", "doc_id IS NULL AS _no_id", "content AS _content")
-    return docs.withColumns({name: F.expr(key) for name, key in KEY.items()}).join(rows, [*KEY], how)
+    """Documents (as ``doc``) whose id and text are (``left_semi``) or aren't
+    (``left_anti``) in ``rows``.  Their own columns may have any names."""
+    rows = rows.selectExpr("coalesce(doc_id, -1) AS id", "doc_id IS NULL AS no_id", "content")
+    keys = [F.expr(key).alias(name) for name, key in KEY.items()]
+    return docs.select(F.struct("*").alias("doc"), *keys).join(rows, [*KEY], how)
 
 
 STAGES = [

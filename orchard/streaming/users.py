@@ -7,14 +7,13 @@ The source is a landing folder of Parquet files holding raw user lines
 from __future__ import annotations
 
 import os
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orchard.functions.text import words
-from orchard.operators import feed
+from orchard.operators import feed, running_summary
 from orchard.operators import users as U
 from orchard.sources.tables import DELIVERED_FILES_SCHEMA, USER_FEED_LINES_SCHEMA
 from orchard.streaming.outputs import read_batches, run_to_end, write_batch
@@ -78,30 +77,42 @@ def summaries(spark: SparkSession, landing_dir: str, out_dir: str, files_per_bat
 
     Landed rows also carry ``delivered_at``; files count in that order (ties: file
     name), and a batch never brings a file older than those of earlier batches.
-    Accepted lines are parsed once into ``out_dir/records``.  A summary reads all
-    records so far, since medians and tied words can't be updated from the last
-    one.  Returns ``file_name, delivered_at`` and the summary's columns."""
-    records_dir, summaries_dir = os.path.join(out_dir, "records"), os.path.join(out_dir, "summaries")
-    order = ("delivered_at", "file_name")
+    Accepted lines are parsed once into ``out_dir/records``, under the batch id like all
+    that follows.  What they add to the summary's counts goes to ``out_dir/added``, and
+    later batches read only that.  Returns ``file_name, delivered_at`` and the summary's
+    columns."""
+    summaries_dir, files_dir = os.path.join(out_dir, "summaries"), os.path.join(out_dir, "files")
+
+    def stored(name: str, batch_id: int, rows: DataFrame) -> DataFrame:
+        """All rows of a table up to this batch, whose own are ``rows``."""
+        path = os.path.join(out_dir, *name.split("/"))
+        write_batch(rows, path, batch_id)
+        return read_batches(spark, path).where(F.col("batch_id") <= batch_id)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        before = 0
+        if batch_id:
+            before = read_batches(spark, files_dir).where(F.col("batch_id") < batch_id).count()
         arrived = batch.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"))
-        write_batch(feed.parse_user_feed(batch).join(arrived, "file_name"), records_dir, batch_id)
-        records = read_batches(spark, records_dir).where(F.col("batch_id") <= batch_id)
-        # One row per file of this batch; instants as numbers keep their microseconds.
-        moments = arrived.select(F.unix_micros("delivered_at").alias("at"), "file_name").orderBy("at", "file_name")
-        states = []
-        for at, name in moments.collect():
-            here = F.struct(F.timestamp_micros(F.lit(at)).alias("delivered_at"), F.lit(name).alias("file_name"))
-            so_far = records.where(F.struct(*order) <= here)
-            summary = U.user_summary(feed.user_records(so_far, order))
-            states.append(summary.select(here["file_name"].alias("file_name"), here["delivered_at"].alias("delivered_at"), "*"))
-        if states:
-            write_batch(reduce(DataFrame.unionByName, states), summaries_dir, batch_id)
+        order = Window.orderBy("delivered_at", "file_name")  # one row per file
+        arrived = arrived.withColumn("file_no", (F.row_number().over(order) + before).cast("long"))
+        files = stored("files", batch_id, arrived).where(F.col("batch_id") == batch_id).drop("batch_id")
+        if files.isEmpty():
+            return
+
+        records = feed.parse_user_feed(batch).join(files.select("file_name", "file_no"), "file_name")
+        records = records.withColumns({"line_no": running_summary.place(), "post_count": U.post_count()})
+        records = stored("records", batch_id, records).where(F.col("batch_id") == batch_id)
+        added = {}
+        for name, table in (("people", running_summary.people), ("balances", running_summary.balances), ("words", running_summary.top_words)):
+            added[name] = stored(f"added/{name}", batch_id, table(records))
+        own = added["balances"].where(F.col("batch_id") == batch_id)
+        added["levels"] = stored("added/levels", batch_id, running_summary.levels(own))
+        write_batch(running_summary.after_each_file(files, added), summaries_dir, batch_id)
 
     lines = feed_stream(spark, landing_dir, files_per_batch, ARRIVED_LINES_SCHEMA)
     run_to_end(lines.writeStream.foreachBatch(load), os.path.join(out_dir, "_checkpoint"))
     written = read_batches(spark, summaries_dir)
     # A file that went on in a later batch has its last summary there.
     newest = written.groupBy("file_name").agg(F.max("batch_id").alias("batch_id"))
-    return written.join(newest, ["file_name", "batch_id"], "left_semi").drop("batch_id")
+    return written.join(newest, ["file_name", "batch_id"], "left_semi").drop("batch_id", "file_no")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.text import words
@@ -114,6 +114,29 @@ def corpus_top_words(corpus: DataFrame, ranked: bool = True) -> DataFrame:
     return tied.select("word", "n", F.col("tie_rank").cast("int"))
 
 
+def most_frequent_words(users: DataFrame, tracked: int = 8192) -> DataFrame:
+    """``word, n, tie_rank``: the same rows as ``corpus_top_words`` straight from
+    ``users``, without moving posts or the vocabulary.
+
+    A frequent-items sketch that tracks ``tracked`` words names the candidates, and a
+    second pass counts just those.  The sketch gives no word less than its true count and
+    none more than ``3.5 / tracked`` of all words too much, so words whose estimate is
+    further below the highest can't lead.  Where even the highest is within that error
+    (nearly all words are rare), all words are counted."""
+    tokens = tokenize(users)
+    sketch = F.expr(f"approx_top_k(word, {tracked // 4}, {tracked})")
+    found = tokens.agg(F.count(F.lit(1)).alias("total"), sketch.alias("top")).first()
+    error, best = 3.5 / tracked * found.total, max((t["count"] for t in found.top or []), default=0)
+    if best <= 3 * error:
+        return corpus_top_words(corpus_word_counts(user_word_counts(tokenize(by_user(users)))))
+    candidates = [t["item"] for t in found.top if t["count"] >= best - error]
+    place = F.struct("line_no", "post_pos", "word_pos")
+    counts = tokens.where(F.col("word").isin(candidates)).groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
+    # At most ``tracked / 4`` rows from here on.
+    ranked = counts.withColumn("rank", F.rank().over(Window.orderBy(F.desc("n")))).where("rank = 1")
+    return ranked.select("word", "n", F.row_number().over(Window.orderBy("first")).alias("tie_rank"))
+
+
 def mode_of_user_top_words(top_words: DataFrame, ranked: bool = True) -> DataFrame:
     """``word, users, tie_rank``: words that are a top word of the most users.
     A word is first seen at the smallest ``line_no`` having it as a top word,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators import users as U
 from orchard.operators import words as W
+from orchard.operators.quantiles import exact_quantiles
 from orchard.sources import tables
 
 # Quantiles reported by the approximate quantile reports.
@@ -62,7 +63,7 @@ def corpus_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.corpus_top_words(W.corpus_word_counts(_word_counts(spark, tables_dir)))
+    return W.most_frequent_words(_users(spark, tables_dir).select("line_no", "posts"))
 
 
 def mode_of_user_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,6 +158,13 @@ def balance_quartiles_by_cohort(spark: SparkSession, tables_dir: str) -> DataFra
     return U.balance_quartiles_by_cohort(_users(spark, tables_dir))
 
 
+def exact_balance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``q, balance``: quartiles and outer percentiles of all balances, exactly."""
+    qs = [0.01, 0.25, 0.5, 0.75, 0.99]
+    found = exact_quantiles(U.facts(_users(spark, tables_dir)), "bal", qs)
+    return spark.createDataFrame(list(zip(qs, found)), "q double, balance double")
+
+
 def approx_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = _users(spark, tables_dir)
     return U.approx_quantiles(users, "age", AGE_QUANTILES, "age")
@@ -325,6 +333,12 @@ SELECT count(*) AS users, count(bal) AS users_with_balance,
 FROM facts
 """
 
+EXACT_BALANCE_QUANTILES_SQL = _FACTS + """
+SELECT unnest([0.01, 0.25, 0.5, 0.75, 0.99])::DOUBLE AS q,
+       unnest(quantile_cont(bal::DOUBLE, [0.01, 0.25, 0.5, 0.75, 0.99])) AS balance
+FROM facts
+"""
+
 STRAWBERRY_BALANCE_TOTAL_SQL = _FACTS + """
 SELECT count(*) AS strawberry_lovers, coalesce(sum(bal), 0)::DOUBLE AS strawberry_lovers_total
 FROM facts WHERE fruit = 'strawberry'

@@ -21,6 +21,17 @@ def histogram(df: DataFrame, col: str) -> DataFrame:
     return hist.withColumn("cum", F.sum("c").over(running))
 
 
+def counting_sort(df: DataFrame, col: str, run: int = 4096) -> DataFrame:
+    """``position, col``: every non-null value in ascending order, counted from 0.
+
+    Equal values are alike, so no row is sorted: the histogram is written out again.
+    Each value comes in runs of bounded length, which spread over all tasks."""
+    start = F.col("cum") - F.col("c")
+    runs = histogram(df, col).select(col, "cum", F.explode(F.sequence(start, F.col("cum") - 1, F.lit(run).cast("long"))).alias("start"))
+    places = F.sequence("start", F.least(F.col("start") + run, F.col("cum")) - 1)
+    return runs.repartition("start").select(F.explode(places).alias("position"), col)
+
+
 def value_at(hist: DataFrame, col: str, k: Column) -> Column:
     """Scalar subquery: the value at 0-based position ``k`` of the sorted
     non-null values described by ``hist``."""

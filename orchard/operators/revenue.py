@@ -137,6 +137,14 @@ def top_products(sales: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def sales_of_top_products(sales: DataFrame, k: int = 3) -> DataFrame:
+    """``product_id, sale_date, revenue`` of every line of the ``k`` leading products.
+    The leaders are k rows, so the lines stay where they are read; over a table
+    bucketed by product, finding them needs no shuffle, either."""
+    leaders = top_products(sales, k).select("product_id")
+    return sales.join(F.broadcast(leaders), "product_id", "left_semi").select("product_id", "sale_date", line_revenue().alias("revenue"))
+
+
 def top_product_report(
     sales: DataFrame, products: DataFrame, k: int = 3, semantics: str = "documented"
 ) -> DataFrame:
@@ -153,7 +161,12 @@ def top_product_report(
     """
     if semantics not in ("documented", "as_coded"):
         raise ValueError(f"unknown semantics {semantics!r}")
-    per_product = best_day_per_product(sales)
+    return report_of_days(revenue_by_product_day(sales), products, k, semantics)
+
+
+def report_of_days(daily: DataFrame, products: DataFrame, k: int = 3, semantics: str = "documented") -> DataFrame:
+    """``top_product_report`` from daily revenue by product."""
+    per_product = best_days(daily)
     top = top_k(per_product, k, [F.desc("lifetime_revenue"), F.asc_nulls_last("product_id")])
     amount = "lifetime_revenue" if semantics == "documented" else "best_day_revenue"
     return (

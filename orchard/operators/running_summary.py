@@ -3,7 +3,8 @@
 Records are read once.  What they add is kept in tables that merge by sums and
 minima: people (by age and fruit), balances (by fruit and amount), levels (balances
 in steps) and words (users that have a word as top word).  ``file_no`` numbers the files
-in order of arrival, and ``line_no`` is a record's place in all of them (``place``).
+in order of arrival.  ``line_no`` tells which record counts as the first, and is unique:
+by default its place in all files (``place``).
 
 The statistics after each file of a batch come out of one plan, whatever the number of
 files.  All earlier files count as one, whose number is that of the last of them.
@@ -70,9 +71,9 @@ def levels(amounts: DataFrame) -> DataFrame:
 def top_words(records: DataFrame) -> DataFrame:
     """How many users of each file have a word as a top word; ``first`` is the place of
     the first of them and ``first_rank`` the word's rank among that user's top words."""
-    counts = W.user_word_counts(W.tokenize(W.by_user(records.select("line_no", "posts"))))
-    top = W.user_top_words(counts).withColumn("file_no", F.shiftright("line_no", LINE_BITS))
-    return top.groupBy("file_no", "word").agg(
+    key = ("file_no", "line_no")
+    counts = W.user_word_counts(W.tokenize(W.by_user(records.select(*key, "posts"), key), key), key)
+    return W.user_top_words(counts, key).groupBy("file_no", "word").agg(
         F.count("*").alias("users"), F.min("line_no").alias("first"), F.min_by("tie_rank", "line_no").alias("first_rank")
     )
 

@@ -223,6 +223,15 @@ def export_sales_quarantine(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
+def save_sales_by_product(spark: SparkSession, tables_dir: str, table: str, buckets: int = 200) -> DataFrame:
+    """Save the typed valid sales as a catalog table bucketed by product, for reports
+    that sum or join by product again and again without a shuffle.  Fails if ``table``
+    exists.  One bucket should fit a task; a product's lines share one."""
+    sales = revenue.valid_sales(tables.product_sales(spark, tables_dir))
+    sales.repartition(buckets, "product_id").write.bucketBy(buckets, "product_id").sortBy("product_id", "sale_date").saveAsTable(table)
+    return spark.table(table)
+
+
 def load_csv_files_strictly(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load delivered catalog and sales files into typed tables (``catalog/``,
     ``sales/``), refusing a whole file for one bad line.  Returns one row per

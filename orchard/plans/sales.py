@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orchard.operators import dedupe, demand, revenue
+from orchard.operators import dedupe, demand, distinct_sets, revenue
 from orchard.sources import tables
 
 
@@ -33,6 +33,14 @@ def revenue_by_product_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.revenue_by_product_day(_valid(spark, tables_dir))
 
 
+def sales_of_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.sales_of_top_products(_valid(spark, tables_dir))
+
+
+def rolling_active_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distinct_sets.rolling_products(_valid(spark, tables_dir))
+
+
 def best_day_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.best_day_per_product(_valid(spark, tables_dir))
 
@@ -152,6 +160,21 @@ SELECT * FROM (
 _WITH_VALID = f"WITH valid AS ({VALID_SALES_SQL}),\n" \
     "lines AS (SELECT *, CAST(sale_price * quantity AS DECIMAL(38,2)) AS rev FROM valid)\n"
 
+SALES_OF_TOP_PRODUCTS_SQL = _WITH_VALID + """
+SELECT product_id, sale_date, rev AS revenue FROM lines
+WHERE product_id IN (SELECT product_id FROM lines GROUP BY product_id ORDER BY sum(rev) DESC, product_id LIMIT 3)
+"""
+
+ROLLING_ACTIVE_PRODUCTS_SQL = _WITH_VALID + """,
+sold AS (SELECT DISTINCT product_id, sale_date FROM lines), days AS (SELECT DISTINCT sale_date FROM lines)
+SELECT d.sale_date,
+       count(DISTINCT product_id) FILTER (WHERE s.sale_date > d.sale_date - 7) AS products_7,
+       count(DISTINCT product_id) FILTER (WHERE s.sale_date > d.sale_date - 28) AS products_28,
+       count(DISTINCT product_id) AS products_365
+FROM days d JOIN sold s ON s.sale_date <= d.sale_date AND s.sale_date > d.sale_date - 365
+GROUP BY d.sale_date
+"""
+
 PARSE_SALES_ROWS_SQL = f"WITH valid AS ({VALID_SALES_SQL}) SELECT * FROM valid"
 
 SALES_QUARANTINE_SQL = r"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators import users as U
 from orchard.operators import words as W
-from orchard.operators.quantiles import exact_quantiles
+from orchard.operators.quantiles import counting_sort, exact_quantiles
 from orchard.sources import tables
 
 # Quantiles reported by the approximate quantile reports.
@@ -158,6 +158,10 @@ def balance_quartiles_by_cohort(spark: SparkSession, tables_dir: str) -> DataFra
     return U.balance_quartiles_by_cohort(_users(spark, tables_dir))
 
 
+def sorted_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return counting_sort(_users(spark, tables_dir), "age")
+
+
 def exact_balance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``q, balance``: quartiles and outer percentiles of all balances, exactly."""
     qs = [0.01, 0.25, 0.5, 0.75, 0.99]
@@ -333,6 +337,10 @@ SELECT count(*) AS users, count(bal) AS users_with_balance,
 FROM facts
 """
 
+SORTED_AGES_SQL = """
+SELECT row_number() OVER (ORDER BY age) - 1 AS position, age FROM user_records WHERE age IS NOT NULL
+"""
+
 EXACT_BALANCE_QUANTILES_SQL = _FACTS + """
 SELECT unnest([0.01, 0.25, 0.5, 0.75, 0.99])::DOUBLE AS q,
        unnest(quantile_cont(bal::DOUBLE, [0.01, 0.25, 0.5, 0.75, 0.99])) AS balance

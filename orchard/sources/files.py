@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orchard.session import run_folder
 from orchard.sources.tables import PRODUCTS_SCHEMA, SALES_TEXT_FIELDS, USER_FIELDS
 
 
@@ -21,7 +22,8 @@ def read_users_jsonl(spark: SparkSession, path: str, strict: bool = True) -> Dat
     Input order is (file path, split start, position in split); Spark packs
     files into tasks by size, so a plain row id does not follow it.  Rows are
     numbered inside their split, and a running count over the splits (one row
-    each) moves them to their place in the whole input.
+    each) moves them to their place in the whole input.  Splits depend on the cores
+    at hand when files are read, so both steps use one stored read.
     """
     mode = "FAILFAST" if strict else "DROPMALFORMED"
     df = spark.read.schema(USER_FIELDS).option("mode", mode).json(path)
@@ -31,6 +33,9 @@ def read_users_jsonl(spark: SparkSession, path: str, strict: bool = True) -> Dat
         F.monotonically_increasing_id().alias("__pos"),
         *[f.name for f in USER_FIELDS.fields],
     )
+    path = run_folder(spark, "user-lines")
+    placed.write.parquet(path)
+    placed = spark.read.schema(placed.schema).parquet(path)
     split = ["__file", "__block"]
     before = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy(*split).count().withColumn("__offset", F.coalesce(F.sum("count").over(before), F.lit(0)))

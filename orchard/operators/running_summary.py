@@ -78,15 +78,15 @@ def top_words(records: DataFrame) -> DataFrame:
     )
 
 
-def _after_each_file(changes: DataFrame, keys: list[str], sums: list[str], firsts: list[str], last: int) -> DataFrame:
-    """Running totals of each key after every file, those that don't change it, too.
-    A key that no file so far has is left out."""
-    by_file = Window.partitionBy(*keys).orderBy("file_no")
-    so_far = by_file.rowsBetween(Window.unboundedPreceding, 0)
+def running_totals(changes: DataFrame, keys: list[str], sums: list[str], firsts: list[str], last: int, step: str = "file_no") -> DataFrame:
+    """Running totals of each key after every ``step`` from its first to ``last``, those
+    that don't change it, too: sums, and minima of ``firsts``."""
+    by_step = Window.partitionBy(*keys).orderBy(step)
+    so_far = by_step.rowsBetween(Window.unboundedPreceding, 0)
     totals = [*[F.sum(c).over(so_far).alias(c) for c in sums], *[F.min(c).over(so_far).alias(c) for c in firsts]]
-    until = F.lead("file_no", 1, last + 1).over(by_file) - 1
-    rows = changes.select(F.col("file_no").alias("since"), until.alias("until"), *keys, *totals)
-    return rows.select(F.explode(F.sequence("since", "until")).alias("file_no"), *keys, *sums, *firsts)
+    until = F.lead(step, 1, last + 1).over(by_step) - 1
+    rows = changes.select(F.col(step).alias("since"), until.alias("until"), *keys, *totals)
+    return rows.select(F.explode(F.sequence("since", "until")).alias(step), *keys, *sums, *firsts)
 
 
 def _fruit_lists(counts: DataFrame, out: str) -> DataFrame:
@@ -105,7 +105,7 @@ def _above_mean(amounts: DataFrame, means: DataFrame, last: int) -> DataFrame:
     rank = F.size(F.filter("floors", lambda m: m < F.col("bal")))
     classes = amounts.withColumn("floors", sorted_means).withColumn("above", rank).where("above > 0")
     classes = classes.groupBy("file_no", "fruit", "above").agg(F.sum("users").alias("users"), F.min("first").alias("first"))
-    totals = _after_each_file(classes, ["fruit", "above"], ["users"], ["first"], last)
+    totals = running_totals(classes, ["fruit", "above"], ["users"], ["first"], last)
     needed = means.select("file_no", F.array_position(sorted_means, F.col("floor")).alias("needed"))
     above = totals.join(F.broadcast(needed), "file_no").where("above >= needed")
     return above.groupBy("file_no", "fruit").agg(F.sum("users").alias("users"), F.min("first").alias("first"))
@@ -143,7 +143,7 @@ def after_each_file(files: DataFrame, added: dict[str, DataFrame]) -> DataFrame:
         return known.groupBy("file_no", *keys).agg(*[F.sum(c).alias(c) for c in sums], *[F.min(c).alias(c) for c in firsts])
 
     sums, firsts = list(PEOPLE_SUMS), ["first", "first_active"]
-    groups = _after_each_file(merged(added["people"], ["age", "fruit"], sums, firsts), ["age", "fruit"], sums, firsts, last)
+    groups = running_totals(merged(added["people"], ["age", "fruit"], sums, firsts), ["age", "fruit"], sums, firsts, last)
     strawberry, apple = F.col("fruit") == "strawberry", F.coalesce(F.col("fruit") == "apple", F.lit(False))
     apples = groups.where((F.col("fruit") == "apple") & F.col("age").isNotNull())
     favourite = apples.groupBy("file_no").agg(F.max_by("age", F.struct("users", -F.col("first"))).alias("age_with_most_apple_lovers"))

@@ -164,3 +164,24 @@ def test_one_delivery_over_several_batches_loads_completely(spark, out_dir):
         _land(spark, landing, f"part{k}", rows + rows[:1] + again * (k == 2), 1_700_000_000 + k)
     loaded = S.load_sales_files(spark, landing, os.path.join(out_dir, "table"), files_per_batch=1)
     assert sorted((r.line_no, r.product_id) for r in loaded.collect()) == [(10 * k + n, k) for k in range(3) for n in range(3)]
+
+
+def test_top_report_after_each_landing_day(spark, out_dir):
+    """A late line moves the best day, and a returned sale the lead."""
+    catalog = spark.createDataFrame([(1, "Tea"), (2, "Rice"), (2, "Rice again")], "product_id long, product_name string")
+    batches = [
+        [("1", "2024-01-01", "10.00", "1", "a", 1, _day(0)), ("2", "2024-01-01", "9.00", "1", "a", 2, _day(0)), ("3", "2024-01-01", "1.00", "1", "a", 3, _day(0))],
+        [("1", "2024-01-02", "6.00", "1", "b", 1, _day(1)), ("1", "2024-01-01", "-8.00", "1", "b", 2, _day(2)), ("bad", "", "", "", "c", 1, _day(4))],
+        [("2", "2024-01-03", "9.00", "1", "d", 1, _day(4, 20)), ("4", "2024-01-03", "50.00", "1", "e", 1, _day(5))],
+    ]
+    for i, rows in enumerate(batches):
+        _land(spark, os.path.join(out_dir, "landing"), f"part{i}", rows, 1_700_000_000 + i * 100)
+        found = S.top_product_reports(spark, os.path.join(out_dir, "landing"), os.path.join(out_dir, "out"), catalog, 2, 1)
+    got = {}
+    for r in found.where("product_name != 'Rice again'").collect():
+        got.setdefault(r.report_date.day, []).append((r.rank, r.product_id, int(r.cumulative_revenue_amount), r.most_revenue_date.day))
+    start = _day(0).day
+    assert {d - start: sorted(rows) for d, rows in got.items()} == {
+        0: [(1, 1, 10, 1), (2, 2, 9, 1)], 1: [(1, 1, 16, 1), (2, 2, 9, 1)], 2: [(1, 2, 9, 1), (2, 1, 8, 2)],
+        4: [(1, 2, 18, 1), (2, 1, 8, 2)], 5: [(2, 2, 18, 1)],
+    }

@@ -90,12 +90,12 @@ def feed_user_profiles(lines: DataFrame) -> DataFrame:
     return U.profiles(parted, key, partitioned=True)
 
 
-def user_records(parsed: DataFrame, order: Sequence[str] = ("file_name",)) -> DataFrame:
+def user_records(parsed: DataFrame, order: Sequence[str] = ("file_name",), keep: Sequence[str] = ()) -> DataFrame:
     """Parsed lines as user records in one input order: ``line_no`` goes by
     ``order``, which tells files apart, then by line.  The running offset is taken
-    over one row per file."""
+    over one row per file.  Columns to ``keep`` come along."""
     before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     files = parsed.groupBy(*order).agg(F.max("line_no").alias("__last"))
     files = files.select(*order, F.coalesce(F.sum("__last").over(before), F.lit(0)).alias("__before"))
     fields = [f.name for f in USER_FIELDS.fields]
-    return parsed.join(files, list(order)).select((F.col("__before") + F.col("line_no")).alias("line_no"), *fields)
+    return parsed.join(files, list(order)).select((F.col("__before") + F.col("line_no")).alias("line_no"), *fields, *keep)

@@ -131,7 +131,15 @@ def _top_by_revenue(lifetime: DataFrame, k: int) -> DataFrame:
 
 def top_products(sales: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` products with the highest lifetime revenue (ties: lower id)."""
-    lifetime = sales.groupBy("product_id").agg(F.sum(line_revenue()).alias("revenue"))
+    return _named_totals(sales.groupBy("product_id").agg(F.sum(line_revenue()).alias("revenue")), k)
+
+
+def top_of_days(daily: DataFrame, k: int = 3) -> DataFrame:
+    """``top_products`` from daily revenue by product."""
+    return _named_totals(daily.groupBy("product_id").agg(F.sum("revenue").alias("revenue")), k)
+
+
+def _named_totals(lifetime: DataFrame, k: int) -> DataFrame:
     return _top_by_revenue(lifetime, k).select(
         F.col("rank").cast("int"), "product_id", F.col("revenue").alias("product_total_sale")
     )

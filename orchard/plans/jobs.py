@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -27,6 +27,7 @@ from pyspark.sql.types import (
 )
 
 from orchard.operators import deliveries, feed, revenue
+from orchard.operators import running_summary as rs
 from orchard.operators import users as U
 from orchard.session import run_folder
 from orchard.sources import files, sinks, tables
@@ -363,6 +364,76 @@ def run_reports_from_lines(spark: SparkSession, tables_dir: str, out_dir: str |
     return counts.withColumn("rejected_lines", bad_lines.otherwise(rejected["users"]).cast("long"))
 
 
+def publish_report_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the five reports as one version for each month (UTC) in which files
+    arrived, over all files that arrived by its end.  Versions start once users,
+    catalog and sales have all arrived; files without an arrival are left out.
+
+    Lines are parsed and profiles built once for all versions, the summaries of all
+    months come from one plan, and sales are summed by product and day.  Each version
+    has a new folder and becomes visible when its five reports are complete (see
+    ``sinks.published``).  Returns ``version, report, rows`` and ``changed``: whether the
+    rows differ from those of the version before, leaving the users' line numbers aside."""
+    out = _out(spark, out_dir, "report_versions")
+    run = run_folder(spark, "report-versions")
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(os.path.join(run, name))
+        return spark.read.parquet(os.path.join(run, name))
+
+    month = F.trunc(revenue.utc_date("delivered_at"), "month")
+    arrived = tables.delivered_files(spark, tables_dir).select("file_name", month.alias("month"))
+    raw = {
+        "users": tables.user_feed_lines(spark, tables_dir),
+        "catalog": tables.catalog_file_lines(spark, tables_dir),
+        "sales": tables.sales_file_lines(spark, tables_dir),
+    }
+    # One row per month and source.
+    months = {k: {r.month for r in lines.select("file_name").distinct().join(arrived, "file_name").select("month").distinct().collect()} for k, lines in raw.items()}
+    if not all(months.values()):
+        raise ValueError("users, catalog and sales have not all arrived")
+    versions = sorted(m for m in set().union(*months.values()) if m >= max(map(min, months.values())))
+    # Everything before the first version belongs to it.
+    at = F.greatest("month", F.lit(versions[0]))
+    numbers = spark.createDataFrame([(n + 1, v) for n, v in enumerate(versions)], "file_no long, month date")
+    files_of = stored("files", arrived.withColumn("month", at).join(F.broadcast(numbers), "month"))
+
+    records = feed.user_records(feed.parse_user_feed(raw["users"]).join(files_of, "file_name"), keep=("file_no",))
+    records = stored("users", records.withColumn("post_count", U.post_count()))
+    profiles = stored("profiles", U.profiles(records).join(records.select("line_no", "file_no"), "line_no"))
+    added = {name: stored(name, part(records)) for name, part in (("people", rs.people), ("balances", rs.balances), ("words", rs.top_words))}
+    summaries = stored("summaries", rs.after_each_file(numbers, added | {"levels": rs.levels(added["balances"])}))
+    catalog = deliveries.parse_catalog_lines(raw["catalog"]).where("accepted").join(files_of, "file_name")
+    catalog = stored("catalog", catalog.select("file_no", *deliveries.CATALOG_FIELDS))
+    sales = deliveries.parse_sales_lines(raw["sales"]).where("accepted").join(files_of, "file_name")
+    daily = stored("sales", sales.groupBy("file_no", "product_id", "sale_date").agg(F.sum(revenue.line_revenue()).alias("revenue")))
+
+    schemas = (PROFILE_SCHEMA, PROFILE_SCHEMA, _summary_schema("documented"), TOP_PRODUCTS_SCHEMA, TOP_PRODUCT_REPORT_SCHEMA)
+    found = []
+    for n, version in enumerate(versions, 1):
+        folder = os.path.join(out, f"version={version}", os.path.basename(run))
+        so_far = [df.where(F.col("file_no") <= n).drop("file_no") for df in (profiles, catalog, daily)]
+        days = so_far[2].groupBy("product_id", "sale_date").agg(F.sum("revenue").alias("revenue"))
+        reports = (
+            so_far[0],
+            U.by_initial(so_far[0], ("J",)),
+            sinks.nest_summary(summaries.where(F.col("file_no") == n)).coalesce(1),
+            revenue.top_of_days(days, 3).coalesce(1),
+            revenue.report_of_days(days, so_far[1], 3).repartition(1),
+        )
+        for name, report, schema in zip(REPORT_ORDER, reports, schemas):
+            path = os.path.join(folder, name)
+            sinks.write_new_folder(report, path)
+            fields = [c for c in schema.names if c != "line_no"]
+            rows = sinks.read_json_records(spark, path, schema).select(F.xxhash64(*fields).cast("decimal(38,0)").alias("hash"))
+            content = rows.agg(F.count("hash").alias("rows"), F.sum("hash").alias("content"))
+            found.append(content.select(F.lit(version).alias("version"), F.lit(name).alias("report"), "*"))
+        sinks.publish(spark, out, version, folder)
+    before = F.lag(F.struct("rows", "content")).over(Window.partitionBy("report").orderBy("version"))
+    same = F.struct("rows", "content").eqNullSafe(before)
+    return reduce(DataFrame.unionByName, found).select("version", "report", "rows", (~same).alias("changed"))
+
+
 # Reference SQL (DuckDB): the row count of each report the whole run writes.
 def _run_all_reports_sql() -> str:
     from orchard.plans.sales import TOP_PRODUCT_REPORT_SQL, TOP_PRODUCTS_SQL

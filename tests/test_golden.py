@@ -209,3 +209,39 @@ def test_a_summary_after_each_delivery(spark, out_dir):
     assert (rows["b"]["total_post_count"], rows["b"]["balance_total"], rows["b"]["age_median"]) == (3, 1010.5, 25.0)
     empty = {k: v for k, v in rows["z"].items() if v is not None}
     assert empty == {"total_post_count": 0, "balance_total": 0.0, **{k: [] for k in rows["z"] if k.startswith(("fruit_", "most_"))}}
+
+
+def test_published_versions(spark, out_dir, monkeypatch):
+    """Three months of deliveries; a later run dies between two reports."""
+    users, when = USERS_JSONL.splitlines(), lambda m: dt.datetime(2024, m, 3)
+    lines = {
+        "user_feed_lines": [("u1", i + 1, x) for i, x in enumerate(users[:3])] + [("u2", i + 1, x) for i, x in enumerate(users[3:])] + [("lost", 1, users[0])],
+        "catalog_file_lines": [("c", i, f'{i},"{n}"') for i, n in PRODUCTS],
+        "sales_file_lines": [("s", i + 1, ",".join(x)) for i, x in enumerate(SALES)],
+    }
+    arrivals = [("c", when(1)), ("u2", when(2)), ("s", when(2)), ("u1", when(4))]  # the first file comes late
+    tables_dir, out = os.path.join(out_dir, "tables"), os.path.join(out_dir, "out")
+    for name, rows in lines.items():
+        spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(f"{tables_dir}/{name}.parquet")
+    spark.createDataFrame(arrivals, "file_name string, delivered_at timestamp").write.parquet(f"{tables_dir}/delivered_files.parquet")
+    got = {(r.version.month, r.report): (r.rows, r.changed) for r in jobs.publish_report_versions(spark, tables_dir, out).collect()}
+    assert [got[2, r][0] for r in jobs.REPORT_ORDER][::2] == [3, 1, 3] and all(got[2, r][1] for r in jobs.REPORT_ORDER)
+    assert [got[4, r] for r in jobs.REPORT_ORDER] == [(6, True), (2, True), (1, True), (3, False), (3, False)]
+    assert len(got) == 10
+
+    before = sorted(map(tuple, jobs.sinks.published(spark, out).collect()))
+    write, calls = jobs.sinks.write_new_folder, []
+
+    def failing(df, path, fmt="json"):
+        calls.append(path)
+        if len(calls) == 8:
+            raise OSError("disk full")
+        write(df, path, fmt)
+
+    monkeypatch.setattr(jobs.sinks, "write_new_folder", failing)
+    with pytest.raises(OSError):
+        jobs.publish_report_versions(spark, tables_dir, out)
+    after = sorted(map(tuple, jobs.sinks.published(spark, out).collect()))
+    assert after[1] == before[1] and len(after) == 2
+    last = jobs.sinks.read_json_records(spark, f"{after[1][1]}/user_summary", jobs._summary_schema("documented"))
+    assert jobs.sinks.flatten_summary(last).first().asDict() == EXPECTED_SUMMARY["documented"]

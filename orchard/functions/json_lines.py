@@ -42,23 +42,14 @@ def is_single_object(clean: Column) -> Column:
     return F.coalesce(one, F.lit(False))
 
 
-def parse_object(clean: Column, schema: StructType) -> Column:
+def parse_object(clean: Column, schema: StructType | str) -> Column:
     """The object's fields under a declared schema.  Keys match exactly; extra
     keys are ignored; a missing key or a value of the wrong JSON type gives
     null for that field only."""
     return F.from_json(clean, schema, STRICT_JSON)
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a VARIANT value (``STRING``, ``BIGINT``, ``OBJECT<...>``,
-    ``VOID`` for JSON null, ...), null when the value is missing."""
-    return F.schema_of_variant(value)
-
-
-def text_only(value: Column, raw: Column) -> Column:
-    """``value`` when the JSON value ``raw`` (a VARIANT) is a string, JSON null
-    or absent; null when it has another JSON type.  Spark's JSON reader turns a
-    number or an object given for a text field into its text; a declared text
-    field should not accept them."""
-    t = json_type(raw)
-    return F.when(t.isNull() | t.isin("STRING", "VOID"), value)
+def text_only(value: Column) -> Column:
+    """The text of a VARIANT ``value``, null when it has another JSON type.  A field
+    declared as text would take a number or an object as its text instead."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.json_lines import clean_line, is_single_object, parse_object, text_only
@@ -16,6 +16,11 @@ from orchard.operators import users as U
 from orchard.sources.tables import USER_FIELDS
 
 FEED_KEY = ("file_name", "line_no")
+#: The user fields with text as it was written, whatever its JSON type.
+RAW_FIELDS = (
+    "name struct<first: variant, last: variant>, posts array<struct<post: variant>>, "
+    "age int, isActive boolean, favoriteFruit variant, balance variant"
+)
 
 
 def _checked(lines: DataFrame) -> DataFrame:
@@ -29,47 +34,28 @@ def parse_user_feed(lines: DataFrame) -> DataFrame:
     """Accepted lines as user records: ``file_name, line_no`` and the user
     fields under their declared types.
 
-    A value of the wrong JSON type makes only its field null.  The declared
-    parse already does so for numbers, booleans, arrays and objects; text
-    fields are checked against the value's JSON type read through VARIANT
-    (lines VARIANT refuses, such as ones repeating a key, keep the declared
-    parse as it is)."""
+    A value of the wrong JSON type makes only its field null.  The declared parse
+    does so for numbers, booleans, arrays and objects; text fields are read as
+    VARIANT, which keeps the type they were written in.  Of a repeated key the last
+    value counts.  In ``posts`` an element that isn't an object is null."""
     ok = _checked(lines).where("accepted")
-    obj = parse_object(F.col("clean"), USER_FIELDS).alias("u")
-    parsed = ok.select("file_name", "line_no", obj, F.try_parse_json("clean").alias("v"))
-    v = F.col("v")
-
-    def raw(path: str) -> Column:
-        return F.try_variant_get(v, path, "variant")
-
-    name = F.when(
-        F.col("u.name").isNotNull(),
-        F.struct(
-            text_only(F.col("u.name.first"), raw("$.name.first")).alias("first"),
-            text_only(F.col("u.name.last"), raw("$.name.last")).alias("last"),
-        ),
-    )
-    # zip_with walks the parsed posts and their raw JSON values side by side;
-    # each array is evaluated once per line, not once per element.
-    raw_posts = F.try_variant_get(v, "$.posts", "array<variant>")
-    checked_posts = F.zip_with(
-        F.col("u.posts"),
-        raw_posts,
-        lambda p, r: F.when(
-            p.isNotNull(),
-            F.struct(text_only(p["post"], F.try_variant_get(r, "$.post", "variant")).alias("post")),
-        ),
-    )
-    posts = F.when(raw_posts.isNull(), F.col("u.posts")).otherwise(checked_posts)
+    parsed = ok.select("file_name", "line_no", "clean", parse_object(F.col("clean"), RAW_FIELDS).alias("u"))
+    again = F.when(F.col("u.posts").isNull(), parse_object(F.col("clean"), "posts array<variant>"))
+    parsed = parsed.withColumn("again", again)
+    first, last = (text_only(F.col(f"u.name.{part}")).alias(part) for part in ("first", "last"))
+    post = F.transform("u.posts", lambda p: F.when(p.isNotNull(), F.struct(text_only(p["post"]).alias("post"))))
+    # A list with other elements is no list of objects to the parser, so it is read again.
+    is_object = lambda p: F.schema_of_variant(p).startswith("OBJECT")
+    mixed = F.transform("again.posts", lambda p: F.when(is_object(p), F.struct(text_only(F.variant_get(p, "$.post", "variant")).alias("post"))))
     return parsed.select(
         "file_name",
         "line_no",
-        name.alias("name"),
-        posts.alias("posts"),
+        F.when(F.col("u.name").isNotNull(), F.struct(first, last)).alias("name"),
+        F.coalesce(post, mixed).alias("posts"),
         F.col("u.age").alias("age"),
         F.col("u.isActive").alias("isActive"),
-        text_only(F.col("u.favoriteFruit"), raw("$.favoriteFruit")).alias("favoriteFruit"),
-        text_only(F.col("u.balance"), raw("$.balance")).alias("balance"),
+        text_only(F.col("u.favoriteFruit")).alias("favoriteFruit"),
+        text_only(F.col("u.balance")).alias("balance"),
     )
 
 

@@ -211,6 +211,20 @@ def test_feed_acceptance_and_types(spark):
     assert parsed[5].name.first is None and parsed[5].name.last == "Z"
 
 
+def test_types_hold_for_repeated_keys_and_mixed_lists(spark):
+    rows = [
+        '{"favoriteFruit":5,"balance":7,"age":1,"age":2}',
+        '{"name":{"first":1,"first":"b"},"posts":[{"post":"x","post":"y"},{"post":2},null],"balance":{"a":1,"a":2}}',
+        '{"posts":["a",{"post":"b"}],"favoriteFruit":"\\u00e9"}',
+    ]
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(rows)], USER_FEED_LINES_SCHEMA)
+    a, b, c = feed.parse_user_feed(lines).orderBy("line_no").collect()
+    assert (a.favoriteFruit, a.balance, a.age) == (None, None, 2)
+    assert (b.name.first, b.name.last, b.balance) == ("b", None, None)
+    assert [p and p.post for p in b.posts] == ["y", None, None] and b.posts[2] is None
+    assert [p and p.post for p in c.posts] == [None, "b"] and c.posts[0] is None and c.favoriteFruit == "\u00e9"
+
+
 def test_corpus_ties_ranked_in_input_order(spark):
     rows = [
         (5, None, [{"post": "b a"}], 1, True, "x", None),

@@ -2,10 +2,11 @@
 
 Documents become latent-semantic vectors: weighted counts of terms, projected
 onto the main directions of the labelled sample.  Terms are byte triples, hashed,
-so that markup and odd symbols count like letters, and a few for words that
-repeat the word before them.  The vectors of that
-sample are broadcast; each document's cosine with all of them is computed in
-blocks, and its nearest neighbours vote with weights by similarity.
+so that markup and odd symbols count like letters, and a few more for words that
+repeat the word before them.  The vectors of that sample are broadcast; each
+document's cosine with all of them is computed in blocks, and its nearest
+neighbours vote with weights by similarity.  Where several are equally near at the
+edge, all of them vote.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from orchard.llm.labelled import labelled_sample
 from orchard.llm.text import split_bytes, split_words, text_slices
 
 LABELLED = 6_000
-TERMS = 4096
-REPEATS = 8  # the terms for repeated words, all with the same count
+TRIPLES = 4096
+REPEATS = 8  # terms for repeated words, all with the same count
+TERMS = TRIPLES + REPEATS
+CLOSE = 1 << 18  # cosines are told apart in steps of 1 / CLOSE
 DIRECTIONS = 64
 NEIGHBOURS = 25
 BLOCK = 512
@@ -48,9 +51,11 @@ class QualityModel:
         weight = np.where(self.labels == 1, 1 - good, good) ** 0.5  # the rarer label counts for more
         for counts in _counts(texts):
             near = _unit(weighted(counts, self.weights) @ self.directions) @ self.vectors.T
-            best = np.argpartition(-near, most - 1, axis=1)[:, :most]
-            close = np.clip(np.take_along_axis(near, best, 1), 1e-3, 1) ** 4 * weight[best]
-            out.append((close * self.labels[best]).sum(1) / close.sum(1))
+            near = np.round(near * CLOSE) / CLOSE
+            edge = -np.partition(-near, most - 1, axis=1)[:, most - 1 : most]
+            row, voter = np.nonzero(near >= edge)
+            vote = np.clip(near[row, voter], 1e-3, 1) ** 4 * weight[voter]
+            out.append(np.bincount(row, vote * self.labels[voter], len(near)) / np.bincount(row, vote, len(near)))
         return np.clip(np.concatenate(out), 0, 1).astype(float) if out else np.zeros(0)
 
 
@@ -67,14 +72,14 @@ def _counts(texts: pa.Array) -> Iterator[np.ndarray]:
         flat = np.zeros(0, np.int64)
         if len(data) > 2:
             triples = data[:-2] | data[1:-1] << np.uint32(8) | data[2:] << np.uint32(16)
-            terms = (triples * np.uint32(0x9E3779B1)) >> np.uint32(32 - TERMS.bit_length() + 1)
+            terms = (triples * np.uint32(0x9E3779B1)) >> np.uint32(32 - TRIPLES.bit_length() + 1)
             owner = np.repeat(np.arange(rows), np.diff(first))
-            flat = (owner[:-2] * TERMS + terms)[owner[:-2] == owner[2:]]
-        counts = np.bincount(flat, minlength=rows * TERMS).reshape(rows, TERMS)
+            flat = (owner[:-2] * TRIPLES + terms)[owner[:-2] == owner[2:]]
+        counts = np.bincount(flat, minlength=rows * TRIPLES).reshape(rows, TRIPLES)
         words = split_words(part)
         again = words.owner[1:][(words.hash[1:] == words.hash[:-1]) & (words.owner[1:] == words.owner[:-1])]
-        counts[:, :REPEATS] = np.bincount(again, minlength=rows)[:, None]
-        yield counts
+        repeats = np.repeat(np.bincount(again, minlength=rows)[:, None], REPEATS, 1)
+        yield np.concatenate([counts, repeats], 1)
 
 
 def weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -100,16 +105,17 @@ def _term_weights(docs: DataFrame) -> np.ndarray:
 
 def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on at most ``LABELLED`` documents of ``labels`` (doc_id, quality 0 or 1);
-    term weights cover all of ``docs``.  Without labels every text scores 0.5."""
+    term weights cover all of ``docs``.  A repeated id counts once, with its highest
+    label.  Without labels every text scores 0.5."""
     weights = _term_weights(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             rows = [np.minimum(r, 65535).astype(np.uint16).tobytes() for c in _counts(part.column("text")) for r in c]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), part.column("label")], ["counts", "label"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(rows, pa.binary()), part.column("label")], ["doc_id", "counts", "label"])
 
-    sample = labelled_sample(docs, labels, "quality", LABELLED).select("text", "label")
-    rows = sample.mapInArrow(run, "counts binary, label int").toArrow()
+    sample = labelled_sample(docs, labels, "quality", LABELLED).selectExpr("cast(doc_id AS long) AS doc_id", "text", "label")
+    rows = sample.mapInArrow(run, "doc_id long, counts binary, label int").toArrow().sort_by("doc_id")
     if not rows.num_rows:
         return QualityModel(weights, np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))
     counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint16).reshape(-1, TERMS)
@@ -123,7 +129,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 def score(docs: DataFrame, model: QualityModel, column: str = "quality") -> DataFrame:
     """``docs`` with the quality of each whole text in ``column``; null texts count
-    as empty, and an existing column of that name is replaced."""
+    as empty, very long texts as a whole, and repeated rows are scored each.  An
+    existing column of that name is replaced."""
     rest, shared = docs.drop(column), docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orchard.llm import quality, toxicity
@@ -60,3 +61,35 @@ def test_risk_stays_non_negative():
     toxic, unlabelled = np.eye(4, dtype=np.float32), np.zeros((50, 4), np.float32)
     weights = toxicity.train_weights(toxic, unlabelled, prior=0.3)
     assert np.isfinite(weights).all() and (weights[:4] > 0).all()
+
+
+def test_votes_equal_a_plain_count_of_neighbours():
+    """Scores against a loop over all labelled vectors, some of which are the same."""
+    rng = np.random.default_rng(3)
+    texts = pa.array([" ".join(rng.choice(["fine", "words", "here", "<br>", "buy", "buy", "now"], rng.integers(1, 30))) for _ in range(60)] + ["", None])
+    counts = np.concatenate(list(quality._counts(texts)))
+    weights, directions = rng.random(quality.TERMS, np.float32), rng.standard_normal((quality.TERMS, 8)).astype(np.float32)
+    vectors = quality._unit(quality.weighted(counts, weights) @ directions)
+    labelled = np.concatenate([vectors[:40]] + [vectors[:1]] * 30)  # many equally near copies of one
+    labels = np.arange(len(labelled)) % 3 % 2.0
+    model = quality.QualityModel(weights, directions, labelled, labels)
+    good = labels.mean()
+    for vector, got in zip(vectors, model.scores(texts)):
+        near = sorted(((round(float(v @ vector) * quality.CLOSE) / quality.CLOSE, label) for v, label in zip(labelled, labels)), reverse=True)
+        voters = [(max(c, 1e-3) ** 4 * (1 - good if label else good) ** 0.5, label) for c, label in near if c >= near[quality.NEIGHBOURS - 1][0]]
+        assert got == pytest.approx(sum(w for w, label in voters if label) / sum(w for w, _ in voters), abs=1e-3)
+
+
+def test_risk_falls_along_its_slope():
+    """The trained weights have no higher non-negative risk than any small step from them."""
+    rng = np.random.default_rng(5)
+    toxic, others = (rng.random((n, 4)) < share for n, share in ((60, [0.9, 0.5, 0.2, 0.1]), (400, [0.1, 0.4, 0.2, 0.1])))
+    toxic, others, prior, decay = toxic.astype(np.float32), others.astype(np.float32), 0.05, 5e-4
+
+    def risk(w):
+        loss = lambda x, sign: np.log1p(np.exp(-sign * (x @ w[:-1] + w[-1]))).mean()
+        return prior * loss(toxic, 1) + max(0.0, loss(others, -1) - prior * loss(toxic, -1)) + decay / 2 * (w[:-1] ** 2).sum()
+
+    weights = toxicity.train_weights(toxic, others, prior, steps=3000, decay=decay).astype(float)
+    for step in np.concatenate([np.eye(5), -np.eye(5)]) * 0.2:
+        assert risk(weights) <= risk(weights + step) + 1e-5

@@ -1,11 +1,14 @@
-"""Log-probability of texts under a word model backed by a subword lattice.
+"""Log-probability of texts under a subword lattice.
 
-A word is read from a lattice: one arc spans the whole word, weighted by how
-often the corpus has it, and the pieces of an existing subword vocabulary, with
-that vocabulary's own scores as weights, form all other ways through it.  The
-probability of a word is the sum over all paths, found by forward recursion in
-log space; so a word the corpus lacks still gets a sensible one.  The share of
-the pieces is that of words seen once (the Good-Turing estimate of what is new).
+The pieces of an existing subword vocabulary form a lattice over each word: every
+way to cut the word into pieces is a path, and the probability of the word is the sum
+over all paths, found by forward recursion in log space.  No word has an entry of its
+own, so words the corpus has and words it lacks are scored alike.
+
+Pieces start with the vocabulary's own weights.  These are fitted to the corpus by
+expectation-maximisation: forward and backward sums tell how often each piece is
+expected in the training words, and the expected counts, added to a small share of the
+vocabulary's own, are the next weights.
 
 Spaces start a new piece, so a text's probability is the product over its words
 and one end.  Word counts cover every training text.  Each distinct word is
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +33,20 @@ MARK = "▁".encode()
 FREQUENT_WORDS = 200_000
 BYTE_SHARE = 0.001
 LONG_WORD = 64
+FITTING_ROUNDS = 2
+#: Pieces' worth of the vocabulary's own weights among the expected counts.
+PRIOR_PIECES = 10_000
 
 
 class PieceLattice:
-    """Pieces of a SentencePiece model with log10 weights that sum to one.
+    """Pieces of a SentencePiece model with shares that sum to one.
 
     Scores of a unigram model are log-probabilities.  Where they are ranks
     (0, -1, -2, ...), Zipf's law turns them into frequencies.  Single bytes
-    share ``BYTE_SHARE``, so every word has a path."""
+    share ``BYTE_SHARE``, so every word has a path.
+
+    The pieces form a trie: ``step[node, byte]`` is the next node or -1, ``piece[node]``
+    the piece that ends there or -1.  Nodes from ``len(step)`` on have no next ones."""
 
     def __init__(self, model_file: str) -> None:
         from sentencepiece import SentencePieceProcessor
@@ -45,72 +55,138 @@ class PieceLattice:
         plain = [i for i in range(len(sp)) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i) or sp.is_byte(i))]
         scores = np.array([sp.get_score(i) for i in plain])
         shares = 1 / (3 - scores) if (scores == np.round(scores)).all() else np.exp(scores)
-        weights = np.log10(shares / shares.sum() * (1 - BYTE_SHARE))
-        self.pieces = {bytes([b]): math.log10(BYTE_SHARE / 256) for b in range(256)}
-        for i, weight in zip(plain, weights.tolist()):
-            piece = sp.id_to_piece(i).encode()
-            self.pieces[piece] = float(np.logaddexp2(*(math.log2(10) * np.array([weight, self.pieces.get(piece, -np.inf)])))) / math.log2(10)
-        self.longest = max(map(len, self.pieces))
-        self.by_length = {}
-        for size in range(1, self.longest + 1):
-            same = [p for p in self.pieces if len(p) == size]
-            hashes = self._hash(np.array([list(p) for p in same], np.uint64).reshape(len(same), size))
-            order = np.argsort(hashes)
-            self.by_length[size] = hashes[order], np.array([self.pieces[p] for p in same])[order]
-
-    @staticmethod
-    def _add(hashes: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        return (hashes + byte.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93) ^ hashes >> np.uint64(29)
-
-    def _hash(self, rows: np.ndarray) -> np.ndarray:
-        """Hashes of byte strings of one length, from the last byte to the first."""
-        out = np.zeros(len(rows), np.uint64)
-        for k in range(rows.shape[1] - 1, -1, -1):
-            out = self._add(out, rows[:, k])
-        return out
+        own = dict.fromkeys((bytes([b]) for b in range(256)), BYTE_SHARE / 256)
+        for i, share in zip(plain, (shares / shares.sum() * (1 - BYTE_SHARE)).tolist()):
+            text = sp.id_to_piece(i).encode()
+            own[text] = own.get(text, 0.0) + share
+        self.pieces, self.shares = list(own), np.array(list(own.values()))
+        starts = {text[:k] for text in own for k in range(len(text))}
+        nodes = sorted(starts) + sorted(set(own) - starts)  # the empty start comes first
+        number = {text: k for k, text in enumerate(nodes)}
+        self.step = np.full((len(starts), 256), -1, np.int32)
+        for text, k in number.items():
+            if text:
+                self.step[number[text[:-1]], text[-1]] = k
+        self.piece = np.full(len(nodes), -1, np.int32)
+        self.piece[[number[text] for text in own]] = np.arange(len(own))
 
-    def log10(self, words: list[bytes]) -> np.ndarray:
+    def log10(self, words: list[bytes], shares: np.ndarray) -> np.ndarray:
         """Sum over all segmentations of each word with its space mark, as log10."""
-        out = np.zeros(len(words))
-        sizes = np.array([len(w) for w in words])
+        return self._each(words, np.log(shares), None, None) / math.log(10)
+
+    def expected(self, words: list[bytes], times: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in words that occur ``times`` times."""
+        counts = np.zeros(len(self.pieces))
+        self._each(words, np.log(shares), times, counts)
+        return counts
+
+    def _each(self, words: list[bytes], weights: np.ndarray, times: np.ndarray | None, counts: np.ndarray | None) -> np.ndarray:
+        out, sizes = np.zeros(len(words)), np.array([len(w) for w in words])
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
             if size > LONG_WORD:
-                out[rows] = [self._long(MARK + words[r]) for r in rows]
-            else:
-                texts = np.frombuffer(b"".join(MARK + words[r] for r in rows), np.uint8).reshape(len(rows), -1)
-                out[rows] = self._forward(texts)
+                for r in rows:
+                    out[r] = self._long(MARK + words[r], weights, 0 if counts is None else times[r], counts)
+                continue
+            texts = np.frombuffer(b"".join(MARK + words[r] for r in rows), np.uint8).reshape(len(rows), -1)
+            total, arcs = self._forward(texts, weights)
+            out[rows] = total[-1]
+            if counts is not None:
+                self._backward(total, arcs, weights, times[rows], counts)
         return out
 
-    def _forward(self, texts: np.ndarray) -> np.ndarray:
-        total = np.full((len(texts), texts.shape[1] + 1), -np.inf)
-        total[:, 0] = 0
-        for end in range(1, texts.shape[1] + 1):
-            paths, hashes = np.full((min(end, self.longest), len(texts)), -np.inf), np.zeros(len(texts), np.uint64)
-            for size in range(1, len(paths) + 1):
-                hashes = self._add(hashes, texts[:, end - size])
-                known, weights = self.by_length[size]
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    hit = known[at] == hashes
-                    paths[size - 1, hit] = weights[at[hit]] + total[hit, end - size]
-            best = paths.max(0)
-            total[:, end] = best + np.log10((10 ** (paths - best)).sum(0))
-        return total[:, -1]
-
-    def _long(self, text: bytes) -> float:
-        total = [0.0]
-        for end in range(1, len(text) + 1):
-            paths = [
-                weight + total[start]
-                for start in range(max(0, end - self.longest), end)
-                if (weight := self.pieces.get(text[start:end])) is not None
-            ]
-            best = max(paths)
-            total.append(best + math.log10(sum(10 ** (p - best) for p in paths)))
+    def _forward(self, texts: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, list]:
+        """Log sums over all ways to each place of texts of one length, and the arcs used."""
+        texts, arcs = np.ascontiguousarray(texts.T), []
+        size, n = texts.shape
+        total = np.full((size + 1, n), -np.inf)
+        total[0] = 0
+        for start in range(size):
+            rows, node = np.arange(n), np.zeros(n, np.int32)
+            for end in range(start + 1, size + 1):
+                node = self.step[node, texts[end - 1, rows]]
+                piece = np.where(node >= 0, self.piece[node], -1)
+                hit = piece >= 0
+                if hit.any():
+                    at, piece = rows[hit], piece[hit]
+                    total[end, at] = np.logaddexp(total[end, at], total[start, at] + weights[piece])
+                    arcs.append((start, end, at, piece))
+                on = (node >= 0) & (node < len(self.step))
+                rows, node = rows[on], node[on]
+                if not len(rows):
+                    break
+        return total, arcs
+
+    def _backward(self, total: np.ndarray, arcs: list, weights: np.ndarray, times: np.ndarray, counts: np.ndarray) -> None:
+        after = np.full(total.shape, -np.inf)
+        after[-1] = 0
+        pieces, expected = [], []
+        for start, end, at, piece in reversed(arcs):
+            rest = weights[piece] + after[end, at]
+            after[start, at] = np.logaddexp(after[start, at], rest)
+            pieces.append(piece)
+            expected.append(np.exp(total[start, at] + rest - total[-1, at]) * times[at])
+        counts += np.bincount(np.concatenate(pieces), np.concatenate(expected), len(counts))
+
+    def _long(self, text: bytes, weights: np.ndarray, times: int, counts: np.ndarray | None) -> float:
+        """The same for one long word, in memory that follows its length alone."""
+
+        def arcs(start: int) -> Iterator[tuple[int, int]]:
+            node = 0
+            for end in range(start + 1, len(text) + 1):
+                node = self.step[node, text[end - 1]]
+                if node >= 0 and self.piece[node] >= 0:
+                    yield end, self.piece[node]
+                if not 0 <= node < len(self.step):
+                    return
+
+        def add(a: float, b: float) -> float:
+            return max(a, b) + math.log1p(math.exp(-abs(a - b))) if a > -math.inf else b
+
+        total = [0.0] + [-math.inf] * len(text)
+        for start in range(len(text)):
+            for end, piece in arcs(start):
+                total[end] = add(total[end], total[start] + weights[piece])
+        if counts is not None:
+            after = [-math.inf] * len(text) + [0.0]
+            for start in range(len(text) - 1, -1, -1):
+                for end, piece in arcs(start):
+                    rest = weights[piece] + after[end]
+                    after[start] = add(after[start], rest)
+                    counts[piece] += math.exp(total[start] + rest - total[-1]) * times
         return total[-1]
 
 
+@lru_cache(maxsize=1)
+def piece_lattice(model_file: str) -> PieceLattice:
+    """The lattice of a model file, built once in each worker process."""
+    return PieceLattice(model_file)
+
+
+def fit_pieces(words: DataFrame, ends: int, model_file: str, rounds: int = FITTING_ROUNDS) -> tuple[np.ndarray, float]:
+    """Shares of the pieces fitted to ``words`` (word, n) and ``ends`` ends of texts in one
+    round or more, and the share of an end.  Only one number for each piece comes to the driver."""
+    lattice = piece_lattice(model_file)
+    own = shares = lattice.shares
+    for _ in range(rounds):
+
+        def expect(batches: Iterator[pa.RecordBatch], shares: np.ndarray = shares) -> Iterator[pa.RecordBatch]:
+            lattice = piece_lattice(model_file)
+            counts = np.zeros(len(lattice.pieces))
+            for batch in batches:
+                counts += lattice.expected(batch.column("word").to_pylist(), batch.column("n").to_numpy(), shares)
+            some = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_pydict({"piece": some, "n": counts[some]})
+
+        found = words.where("n > 0").select("word", "n").mapInArrow(expect, "piece long, n double")
+        found = found.groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+        counts = np.zeros(len(own))
+        counts[found.column("piece").to_numpy()] = found.column("n").to_numpy()
+        shares = (counts + PRIOR_PIECES * own) / (counts.sum() + PRIOR_PIECES)
+    end = (ends + 0.5) / (counts.sum() + ends + 1)
+    return shares * (1 - end), end
+
+
 def _distinct_words(words: Words, at: np.ndarray) -> pa.Array:
     """The words at positions ``at`` as a binary column."""
     sizes = words.end[at] - words.start[at]
@@ -137,29 +213,28 @@ def score_texts(docs: DataFrame, learn: str, model_file: str, frequent: int = FR
             n = np.bincount(back, learnt[words.owner], len(hashes)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(signed(hashes)), _distinct_words(words, at), pa.array(n)], ["hash", "word", "n"])
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(model_file)
-        for batch in batches:
-            columns = [batch.column("hash"), batch.column("n"), pa.array(lattice.log10(batch.column("word").to_pylist()))]
-            yield pa.RecordBatch.from_arrays(columns, ["hash", "n", "pieces"])
-
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.expr(f"coalesce({learn}, false)").alias("learn"))
     words = rows.select("text", "learn").mapInArrow(count, "hash long, word binary, n long")
     words = words.groupBy("hash", "word").agg(F.sum("n").alias("n"))
-    words = written(words.mapInArrow(pieces, "hash long, n long, pieces double"), "words")
+    words = written(words, "words")
 
     ends = rows.where("learn").count()
-    tokens, distinct, once = words.selectExpr("coalesce(sum(n), 0)", "count_if(n > 0)", "count_if(n = 1)").first()
+    tokens, distinct = words.selectExpr("coalesce(sum(n), 0)", "count_if(n > 0)").first()
     tokens, distinct = tokens + ends, distinct + (ends > 0)
-    new = (once + 1) / (tokens + 2)
+    shares, end_share = fit_pieces(words, ends, model_file)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = piece_lattice(model_file)
+        for batch in batches:
+            columns = [batch.column("hash"), batch.column("n"), pa.array(lattice.log10(batch.column("word").to_pylist(), shares))]
+            yield pa.RecordBatch.from_arrays(columns, ["hash", "n", "score"])
+
     smoothed = tokens + 0.5 * (distinct + 1)
-    base = f"log10((n + 0.5) / {smoothed!r}D)"
-    seen = f"(1 - {new!r}D) * n / {max(tokens, 1)}"
-    full = f"CASE WHEN n = 0 THEN log10({new!r}D) + pieces ELSE log10({seen} + {new!r}D * power(10, pieces)) END"
-    scored = words.selectExpr("hash", "cast(n > 0 AS long) AS known", f"{base} AS base", f"{full} AS score")
-    end = {"n": 1, "known": int(ends > 0), "base": math.log10((ends + 0.5) / smoothed), "score": math.log10((ends + 0.5) / (tokens + 1))}
+    weighed = written(words.mapInArrow(weigh, "hash long, n long, score double"), "word-scores")
+    scored = weighed.selectExpr("hash", "cast(n > 0 AS long) AS known", f"log10((n + 0.5) / {smoothed!r}D) AS base", "score")
+    end = {"known": int(ends > 0), "base": math.log10((ends + 0.5) / smoothed), "score": math.log10(end_share)}
 
-    order = words.select("hash").where("n > 0").orderBy(F.desc("n"), "hash").limit(frequent)
+    order = weighed.where("n > 0").orderBy(F.desc("n"), "hash").limit(frequent).select("hash")
     common = scored.join(F.broadcast(order), "hash").toArrow().sort_by("hash")
     common = {c: common.column(c).to_numpy() for c in common.column_names}
     shared = docs.sparkSession.sparkContext.broadcast(common)

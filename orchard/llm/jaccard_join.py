@@ -14,6 +14,12 @@ shingles.  Texts with equal sets are one class from the start.  Then:
    sets against another.  A large group takes many blocks, in as many tasks.
 4. Links found join the sets to components.
 
+Counting each row's links takes every comparison of step 3, so its work grows with the
+square of a large group.  Where only components are asked for, the sets of one block
+stand for a large group: the others are compared with them first.  Pairs left over are
+those of different components that still share a shingle of their prefixes.  In a
+group of near copies these are few or none, so the work follows the group's size.
+
 Sets are told apart by 64-bit hashes.
 """
 
@@ -33,6 +39,7 @@ from orchard.llm.text import LOWER, lists, mix, shingles, signed, split_words, t
 MATCHES = (1, 2, 4, 8)
 COMMON = 64
 BLOCK = 256
+REPRESENTING_ROUNDS = 3
 FREQUENT = 1_000_000
 HELD_SHINGLES = 4_000_000
 VERIFY_COST = 20
@@ -106,12 +113,13 @@ def _least_shared(n: np.ndarray, percent: int) -> np.ndarray:
     return -(-n * percent // 100)
 
 
-def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
     """The component of every row of ``docs`` (doc_id, text) under links of at
     least ``percent`` similarity on shingles of ``size`` words, A-Z in lower case.
 
     Returns doc_id, ``n_shingles``, ``component_id`` (the smallest doc_id that
-    links reach, its own included), ``n_links`` (rows it is linked with),
+    links reach, its own included), ``n_links`` (rows it is linked with; left out, and
+    large groups done faster, unless ``count_links``),
     ``component`` (a key of the component, null without shingles) and ``content``
     (a hash of the text, which tells rows that share an id apart).
     Null texts and texts without words have no shingles and no links.  Rows may
@@ -149,19 +157,23 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     sets = written(rows.mapInArrow(prefixes, fields), "prefixes")
     nodes = sets.where("n > 0").groupBy("node", "n").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("row").alias("row"))
     nodes = written(nodes, "sets")
-    edges = _candidates(_shared(sets), percent)
-    groups = components(edges)
-    links = written(_verified(rows, nodes, groups, size, percent), "links")
+    prefixes_left = _chosen_prefixes(written(_shared(sets), "shared-prefixes"), percent)
+    if count_links:
+        groups = _in_blocks(components(_candidates(prefixes_left, percent)))
+        links = written(_verified(rows, nodes, groups, size, percent), "links")
+    else:
+        links = _connecting_links(rows, nodes, written(prefixes_left, "chosen-prefixes"), size, percent)
 
     roots = components(links.selectExpr("node AS a", "root AS b"))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = nodes.join(roots, "node", "left").join(counts, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = labelled.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     labelled = labelled.join(smallest, "root").selectExpr("node", "root", "component_id", "copies - 1 + coalesce(links, 0) AS n_links")
-    return sets.select("doc_id", "content", "node", "n").join(labelled, "node", "left").selectExpr(
+    found = sets.select("doc_id", "content", "node", "n").join(labelled, "node", "left").selectExpr(
         "doc_id", "n AS n_shingles", "if(n = 0, doc_id, component_id) AS component_id", "if(n = 0, 0, n_links) AS n_links",
         "root AS component", "content",
     )
+    return found if count_links else found.drop("n_links")
 
 
 def _shared(sets: DataFrame) -> DataFrame:
@@ -199,17 +211,19 @@ def _shared(sets: DataFrame) -> DataFrame:
     return prefix.join(prefix.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "shingle")
 
 
-def _candidates(rows: DataFrame, percent: int) -> DataFrame:
-    """Edges that connect all sets which may be linked."""
-    rows = written(rows, "shared-prefixes")
+def _chosen_prefixes(rows: DataFrame, percent: int) -> DataFrame:
+    """The rows of each set's prefix at the length that costs it least."""
     # Reading the sets of m's prefix shingles, and comparing those that share m of them.
     cost = [F.sum(F.when(F.col("level") <= m, F.col("sets"))) * (1 + VERIFY_COST / m) for m in MATCHES]
     most = f"cast(ceil(n * {percent} / 100) AS int)"
     options = F.array(*[F.struct(c.alias("cost"), F.lit(m).alias("m")) for c, m in zip(cost, MATCHES)])
     chosen = rows.groupBy("node").agg(options.alias("options"), F.max("n").alias("n"))
     chosen = chosen.selectExpr("node", f"array_min(filter(options, o -> o.m <= greatest(1, {most}) AND o.cost IS NOT NULL)).m AS matches")
-    rows = rows.join(chosen, "node").where("level <= matches")
+    return rows.join(chosen, "node").where("level <= matches")
 
+
+def _candidates(rows: DataFrame, percent: int) -> DataFrame:
+    """Edges that connect all sets which may be linked."""
     star = rows.where(f"sets > {COMMON}")
     hubs = star.groupBy("shingle").agg(F.min("node").alias("hub"))
     star = star.join(hubs, "shingle").selectExpr("node AS a", "hub AS b")
@@ -222,29 +236,61 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
     return pairs.where("shared >= needed").select("a", "b").union(star)
 
 
-def _verified(rows: DataFrame, nodes: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between the sets of each candidate group: for every linked set, a set
-    that its links reach and the number of rows it is linked with."""
+def _in_blocks(groups: DataFrame) -> DataFrame:
+    """The sets of each group (node, root) in ``blocks`` blocks, each set in its ``own``."""
     sizes = groups.groupBy("root").agg(F.expr(f"cast(ceil(count(*) / {BLOCK}) AS int) AS blocks"))
-    placed = groups.join(sizes, "root").join(nodes.select("node", "row", "copies"), "node")
-    wanted = write_parts(placed.selectExpr(PART, "row", "node", "root", "blocks", "copies"), "wanted-texts")
+    return groups.join(sizes, "root").withColumn("own", F.expr("cast(pmod(xxhash64(node), blocks) AS int)"))
+
+
+def _connecting_links(rows: DataFrame, nodes: DataFrame, prefixes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links that connect all linked sets, though not every link.
+
+    Each round compares a group's first block with all its sets, which settles the sets
+    of that block.  The others go on only where a shingle of their prefixes is also in
+    the prefix of a set that is not yet connected to them."""
+    groups, links = _in_blocks(components(_candidates(prefixes, percent))), None
+    for _ in range(REPRESENTING_ROUNDS):
+        found = written(_verified(rows, nodes, groups, size, percent, first_block_only=True), "links")
+        links = found if links is None else links.union(found)
+        left = groups.where("blocks > 1 AND own > 0").select("node")
+        if left.isEmpty():
+            return links
+        roots = components(links.selectExpr("node AS a", "root AS b"))
+        still = prefixes.select("shingle", "node").join(left, "node").join(roots, "node", "left")
+        still = written(still.selectExpr("shingle", "node", "coalesce(root, node) AS root"), "unsettled-prefixes")
+        apart = still.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("node").alias("hub"))
+        edges = still.join(apart.where("low < high").select("shingle", "hub"), "shingle").selectExpr("node AS a", "hub AS b")
+        groups = _in_blocks(components(edges))
+        if groups.isEmpty():
+            return links
+    return links.union(written(_verified(rows, nodes, groups, size, percent), "links"))
+
+
+def _verified(
+    rows: DataFrame, nodes: DataFrame, groups: DataFrame, size: int, percent: int, first_block_only: bool = False
+) -> DataFrame:
+    """Links between the sets of each candidate group, or those that a set of its first
+    block has: for every linked set, a set that its links reach and the number of rows
+    it is linked with."""
+    placed = groups.join(nodes.select("node", "row", "copies"), "node")
+    wanted = write_parts(placed.selectExpr(PART, "row", "node", "root", "blocks", "copies", "own"), "wanted-texts")
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, own in by_part(batches):
             if (table := own_part(wanted, number)) is None:
                 continue
             table = table.sort_by("row")
-            known, table = table.column("row").to_numpy(), table.select(["node", "root", "blocks", "copies"])
+            known, table = table.column("row").to_numpy(), table.select(["node", "root", "blocks", "copies", "own"])
             for part in text_slices(own):
                 hit, where = member(part.column("row").to_numpy(), known)
                 if hit.any():
                     found = table.take(pa.array(where[hit])).append_column("text", part.column("text").filter(pa.array(hit)))
                     yield from found.combine_chunks().to_batches()
 
-    held = rows.mapInArrow(texts, "node long, root long, blocks int, copies long, text string")
-    # Each block meets every other block of its group once, and itself.
-    held = held.withColumn("own", F.expr("cast(pmod(xxhash64(node), blocks) AS int)"))
-    held = held.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    held = rows.mapInArrow(texts, "node long, root long, blocks int, copies long, own int, text string")
+    # Each block meets every other block of its group once, and itself; or the first block alone.
+    others = "sequence(0, blocks - 1)"
+    held = held.withColumn("other", F.explode(F.expr(f"if(own > 0, array(0), {others})" if first_block_only else others)))
     held = held.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
 
     def compare(table: pa.Table) -> pa.Table:

@@ -46,8 +46,37 @@ def test_equals_brute_force(spark, monkeypatch, size, percent, common, block):
         rows.append((1000 - k, rng.choice([" ", "  ", "\n"]).join(words + line * (k % 5 == 0))))
     rows += [(5, None), (6, ""), (6, " "), (7, "one"), (8, "ONE"), (9, "one one"), (None, "one"), (None, "alone here"), rows[0], rows[1]]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, node string").repartition(4)
-    got = jaccard_join.similar_documents(docs, size, percent).collect()
-    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id), r.n_links) for r in got) == brute(rows, size, percent)
+    got, want = jaccard_join.similar_documents(docs, size, percent).collect(), brute(rows, size, percent)
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id), r.n_links) for r in got) == want
+    monkeypatch.setattr(jaccard_join, "REPRESENTING_ROUNDS", 2)
+    got = jaccard_join.similar_documents(docs, size, percent, count_links=False)
+    assert "n_links" not in got.columns
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got.collect()) == [row[:3] for row in want]
+
+
+@pytest.fixture()
+def texts_moved(spark, monkeypatch):
+    """How many texts each comparison of blocks gets, all blocks together."""
+    moved, verified = [], jaccard_join._verified
+
+    def count(rows, nodes, groups, size, percent, first_block_only=False):
+        each = "if(own > 0, 1, blocks)" if first_block_only else "blocks"
+        moved.append(groups.selectExpr(f"coalesce(sum({each}), 0)").first()[0])
+        return verified(rows, nodes, groups, size, percent, first_block_only)
+
+    monkeypatch.setattr(jaccard_join, "_verified", count)
+    return moved
+
+
+def test_work_follows_the_size_of_a_group_of_near_copies(spark, monkeypatch, texts_moved):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 16)
+    for copies in (400, 1600):
+        docs = spark.range(copies).selectExpr(
+            "id AS doc_id", "concat_ws(' ', transform(sequence(1, 60), k -> concat('w', k)), concat('end', id)) AS text"
+        )
+        got = jaccard_join.similar_documents(docs, 4, 85, count_links=False)
+        assert got.where("component_id = 0").count() == copies
+    assert len(texts_moved) == 2 and texts_moved[1] < 4.5 * texts_moved[0] < 12 * 400
 
 
 def test_passes_may_cut_the_files_differently(spark, out_dir, changing_splits):

@@ -34,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates
     (80 % of five-word shingles in common); texts without words are no duplicates."""
-    found = jaccard_join.similar_documents(docs, size=5, percent=80)
+    found = jaccard_join.similar_documents(docs, size=5, percent=80, count_links=False)
     groups = found.where("component IS NOT NULL").groupBy("component")
     kept = groups.agg(F.min(F.struct("doc_id", "content")).alias("first")).select("first.*")
     kept = kept.union(found.where("component IS NULL").select("doc_id", "content"))

@@ -125,7 +125,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of all documents that share 85 % of their four-word shingles."""
-    return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"), size=4, percent=85)
+    return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"), size=4, percent=85, count_links=False)
 
 
 def rearranged_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

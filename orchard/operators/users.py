@@ -328,17 +328,29 @@ def cohort_top_fruit_as_coded(users: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- summary
 
 
-def user_summary(users: DataFrame, semantics: str = "documented") -> DataFrame:
+def user_summary(users: DataFrame, semantics: str = "documented", built: DataFrame | None = None) -> DataFrame:
     """The one-row, 16-value summary of the user file (flat columns; see
-    ``orchard.sources.sinks.nest_summary`` for the nested JSON form)."""
+    ``orchard.sources.sinks.nest_summary`` for the nested JSON form).
+
+    ``built``: the ``profiles`` of the same users, where a run has stored them.  The
+    documented summary then takes words and post counts from there and reads no posts."""
     _check(semantics)
     s = stats(users)
     empty = F.array().cast("array<string>")
 
-    parted = W.by_user(users.select("line_no", "posts"))
-    counts = W.user_word_counts(W.tokenize(parted))
+    if built is not None and semantics == "documented":
+        top_words = built.select("line_no", F.posexplode("most_common_word_in_posts").alias("place", "word"))
+        top_words = top_words.select("line_no", "word", (F.col("place") + 1).alias("tie_rank"))
+        posts = built.agg(F.sum("post_count").alias("posts"))
+    else:
+        # Posts are counted from the same partitioned rows that the word pipeline reads,
+        # so the large posts column is read and shuffled once for the whole summary.
+        parted = W.by_user(users.select("line_no", "posts"))
+        counts = W.user_word_counts(W.tokenize(parted))
+        top_words = W.user_top_words(counts) if semantics == "documented" else None
+        posts = parted.agg(F.sum(post_count()).alias("posts"))
     if semantics == "documented":
-        tied_words = W.mode_of_user_top_words(W.user_top_words(counts), ranked=False)
+        tied_words = W.mode_of_user_top_words(top_words, ranked=False)
         word_order = ["first_line", "first_rank"]
     else:
         tied_words = W.corpus_top_words(W.corpus_word_counts(counts), ranked=False)
@@ -372,9 +384,7 @@ def user_summary(users: DataFrame, semantics: str = "documented") -> DataFrame:
         range_ = no_apple.scalar()
         youngest, oldest = range_["lo"], range_["hi"]
 
-    # Counted from the same partitioned posts the word pipeline reads, so the
-    # large posts column is read and shuffled once for the whole summary.
-    total_posts = parted.agg(F.coalesce(F.sum(post_count()), F.lit(0)).cast("bigint")).scalar()
+    total_posts = posts.select(F.coalesce("posts", F.lit(0)).cast("bigint")).scalar()
     return s.select(
         total_posts.alias("total_post_count"),
         F.coalesce(overall, empty).alias("most_common_word_overall"),

@@ -294,17 +294,22 @@ def write_reports(spark: SparkSession, users: DataFrame, sales: DataFrame, catal
     """Write the five reports in order: profiles, J-initial profiles, summary
     (JSON, replacing earlier output), top products and the top-product report
     (new folders, failing if they exist).  A failing user report stops the run
-    before the sales reports.  Returns ``report, rows`` counted from the outputs."""
+    before the sales reports.  Returns ``report, rows`` counted from the outputs.
+
+    Posts are read for the profiles alone: the reports after them read those.  Sales
+    lines are read once, for the revenue by product and day that both sales reports use."""
     path = {name: os.path.join(out, name) for name in REPORT_ORDER}
     sinks.write_json_records(U.profiles(users), path["user_profiles"], order=["line_no"])
-    # The initial filter reads the written profiles: no second word pipeline.
     written = sinks.read_json_records(spark, path["user_profiles"], PROFILE_SCHEMA)
     sinks.write_json_records(U.by_initial(written, ("J",)), path["profiles_by_initial"], order=["line_no"])
-    summary = U.user_summary(users, "documented")
+    summary = U.user_summary(users, "documented", built=written)
     sinks.write_json_records(sinks.nest_summary(summary).coalesce(1), path["user_summary"])
 
-    sinks.write_new_folder(revenue.top_products(sales, 3).coalesce(1), path["top_products"])
-    report = revenue.top_product_report(sales, catalog, 3, "documented")
+    days = os.path.join(run_folder(spark, "reports"), "daily_revenue")
+    revenue.revenue_by_product_day(sales).write.parquet(days)
+    daily = spark.read.parquet(days)
+    sinks.write_new_folder(revenue.top_of_days(daily, 3).coalesce(1), path["top_products"])
+    report = revenue.report_of_days(daily, catalog, 3)
     sinks.write_new_folder(report.repartition(1), path["top_product_report"])
 
     counts = [

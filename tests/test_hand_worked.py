@@ -72,6 +72,14 @@ EXPECTED = {
     users.user_word_diversity: {(1, 5, 3, 0.6), (2, 6, 1, 1 / 6), (3, 4, 3, 0.75), (4, 2, 2, 1.0), (5, 3, 2, 2 / 3),
                                 (6, 1, 1, 1.0), (7, 5, 3, 0.6), (8, 5, 3, 0.6)},
     users.repeated_user_records: {(1, 3, (7, 8))},
+    users.balance_by_fruit: {("apple", 5, 3101.0, 620.2, 3), ("strawberry", 2, 6000.0, 3000.0, 1), ("banana", 1, 100.0, 100.0, 1),
+                             ("Apple", 1, 0.0, None, 0)},
+    users.balance_parse_failures: {(9, "12 pounds")},
+    users.name_initial_counts: {("J", 4), ("j", 1), ("M", 1), ("A", 1), ("K", 1), (None, 1)},
+    users.fruit_counts_by_age: {(30, "apple", 3, 1), (20, "apple", 1, 2), (20, "strawberry", 1, 3), (40, "banana", 1, 4),
+                                (56, "strawberry", 1, 5), (56, "apple", 1, 6), (None, "Apple", 1, 9)},
+    users.fruit_preference_by_age_band: {(30, "apple", 3, 1.0), (20, "apple", 1, 0.5), (20, "strawberry", 1, 0.5), (40, "banana", 1, 1.0),
+                                         (50, "strawberry", 1, 0.5), (50, "apple", 1, 0.5), (None, "Apple", 1, 1.0)},
 }
 
 
@@ -81,6 +89,12 @@ def test_report(spark, tables_dir, report):
     assert len(rows) == len(set(rows)) and set(rows) == EXPECTED[report]
 
 
+def test_lines_that_landed_late(spark, tables_dir):
+    # All landed on 6 January: the sale of the 5th is in time, that of February is dated ahead.
+    late = {(r.line_no, r.sale_date) for r in sales.late_sales_rows(spark, tables_dir).collect()}
+    assert late == {(1, _day(1)), (2, _day(1)), (3, _day(2)), (4, _day(1)), (5, _day(3)), (6, _day(2)), (7, _day(4)), (10, _day(1))}
+
+
 def test_redelivered_lines_count_once(spark, tables_dir, out_dir):
     again = sales_rows(LINES, LANDED + dt.timedelta(days=2))
     both = spark.createDataFrame(sales_rows(LINES, LANDED) + again, PRODUCT_SALES_SCHEMA)

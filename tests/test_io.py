@@ -80,6 +80,21 @@ def test_run_all_reports(spark, data_root, out_dir):
         jobs.run_all_reports(spark, tables_dir, os.path.join(out_dir, "all"))
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_reports_of_a_whole_run_equal_those_written_alone(spark, data_root, out_dir, tables):
+    tables_dir, whole = os.path.join(data_root, tables), os.path.join(out_dir, "whole")
+    jobs.run_all_reports(spark, tables_dir, whole)
+    alone = {
+        "user_summary": jobs.export_user_summary,
+        "top_products": jobs.export_top_products,
+        "top_product_report": jobs.export_top_product_report,
+    }
+    for name, export in alone.items():
+        export(spark, tables_dir, os.path.join(out_dir, name))
+        lines = [sorted(r.value for r in spark.read.text(os.path.join(d, name)).collect()) for d in (whole, out_dir)]
+        assert lines[0] == lines[1] != []
+
+
 def test_empty_user_file_stops_the_run(spark, out_dir):
     empty = os.path.join(out_dir, "empty_tables")
     spark.createDataFrame([], USER_RECORDS_SCHEMA).write.parquet(os.path.join(empty, "user_records.parquet"))

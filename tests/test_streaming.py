@@ -166,6 +166,17 @@ def test_one_delivery_over_several_batches_loads_completely(spark, out_dir):
     assert sorted((r.line_no, r.product_id) for r in loaded.collect()) == [(10 * k + n, k) for k in range(3) for n in range(3)]
 
 
+def test_lines_sent_again_after_other_files_load_once(spark, out_dir):
+    landing = os.path.join(out_dir, "landing")
+    big = [("1", "2024-01-01", "1.00", "1", "big.csv", n, _day(0)) for n in range(4)] + [("x", "", "", "", "big.csv", 9, _day(0))]
+    other = [("2", "2024-01-02", "1.00", "1", "other.csv", 1, _day(1))]
+    for k, rows in enumerate([big[:3] + big[4:], other, big]):
+        _land(spark, landing, f"part{k}", rows, 1_700_000_000 + k)
+    loaded = S.load_sales_files(spark, landing, os.path.join(out_dir, "table"), files_per_batch=1)
+    assert sorted((r.file_name, r.line_no) for r in loaded.collect()) == [*(("big.csv", n) for n in range(4)), ("other.csv", 1)]
+    assert spark.read.parquet(os.path.join(out_dir, "table", "quarantine")).count() == 1
+
+
 def test_top_report_after_each_landing_day(spark, out_dir):
     """A late line moves the best day, and a returned sale the lead."""
     catalog = spark.createDataFrame([(1, "Tea"), (2, "Rice"), (2, "Rice again")], "product_id long, product_name string")

@@ -158,10 +158,12 @@ def written(df: DataFrame, job: str) -> DataFrame:
 
 
 def open_folder(folder: str) -> tuple[pafs.FileSystem, str]:
-    """The file system of a shared folder and the path in it, for use in tasks."""
+    """The file system of a shared folder and the path in it, for use in tasks.
+    Spark's name for S3 folders, ``s3a``, is ``s3`` here."""
     if folder.startswith("file:"):
         return pafs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return pafs.FileSystem.from_uri(folder)
+    scheme, colon, rest = folder.partition(":")
+    return pafs.FileSystem.from_uri("s3:" + rest if colon and scheme == "s3a" else folder)
 
 
 def id_bucket(column: str, buckets: int) -> str:

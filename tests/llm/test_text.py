@@ -15,6 +15,10 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXTS = st.lists(st.none() | st.text(alphabet="ab\n \té Z\U0001f600", max_size=40), max_size=8)
 
 
+# The first call also loads Arrow's functions, which can take longer than one example may.
+T.split_words(pa.array(["a b"]))
+
+
 @given(TEXTS)
 def test_words_equal_the_pattern(texts):
     words = T.split_words(pa.array(texts, pa.string()))
@@ -44,3 +48,13 @@ def test_a_very_long_word_has_one_hash():
     long = "xy" * 100_000
     words = T.split_words(pa.array([long, long, long[:-1] + "x"]))
     assert words.hash[0] == words.hash[1] != words.hash[2]
+
+
+def test_shared_folders_by_their_spark_names(monkeypatch):
+    class Opened:
+        from_uri = staticmethod(lambda uri: uri)
+
+    assert T.open_folder("file:/a/b")[1] == T.open_folder("file:///a/b")[1] == T.open_folder("/a/b")[1] == "/a/b"
+    monkeypatch.setattr(T.pafs, "FileSystem", Opened)
+    assert T.open_folder("s3a://bucket/a/part=3") == "s3://bucket/a/part=3"
+    assert T.open_folder("hdfs://host:8020/a") == "hdfs://host:8020/a"

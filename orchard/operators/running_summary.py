@@ -72,8 +72,8 @@ def top_words(records: DataFrame) -> DataFrame:
     """How many users of each file have a word as a top word; ``first`` is the place of
     the first of them and ``first_rank`` the word's rank among that user's top words."""
     key = ("file_no", "line_no")
-    counts = W.user_word_counts(W.tokenize(W.by_user(records.select(*key, "posts"), key), key), key)
-    return W.user_top_words(counts, key).groupBy("file_no", "word").agg(
+    counted = W.counted_by_user(W.by_user(records.select(*key, "posts"), key), key)
+    return W.top_words_of(counted, key).groupBy("file_no", "word").agg(
         F.count("*").alias("users"), F.min("line_no").alias("first"), F.min_by("tie_rank", "line_no").alias("first_rank")
     )
 

@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from orchard.operators import users as U
 from orchard.operators import words as W
 from orchard.plans import users
+from orchard.sources import tables
 
 USERS = "line_no long, name struct<first:string,last:string>, posts array<struct<post:string>>, age int, isActive boolean, favoriteFruit string, balance string"
 
@@ -38,8 +40,15 @@ def test_words_counted_within_rows_match_single_occurrences(spark, small):
     assert lists == {1: ["b", "a"], 4: ["x"]}
 
 
+def _reports(spark, tables_dir):
+    """What a run of all reports works out from the users."""
+    records = tables.user_records(spark, tables_dir)
+    return U.user_summary(records, built=U.profiles(records))
+
+
 QUERIES = {
     "user_profiles": users.user_profiles,
+    "run_all_reports": _reports,
 }
 
 

@@ -57,3 +57,10 @@ QUERIES = {
 def test_words_are_counted_within_each_users_row(spark, small, name):
     # Grouping by user and word would hold every word of a task's users at once.
     assert not re.search(r"Aggregate \[line_no#\d+L?, word#", _plan(QUERIES[name](spark, small)))
+
+
+def test_mode_of_top_words_starts_from_counted_users(spark, small, monkeypatch):
+    # Its tie numbers come from a stored table, which hides the steps before from the plan.
+    monkeypatch.delattr(W, "user_word_counts")
+    found = users.mode_of_user_top_words(spark, small).collect()
+    assert [(r.word, r.users, r.tie_rank) for r in found] == [("b", 1, 1), ("a", 1, 2), ("x", 1, 3)]

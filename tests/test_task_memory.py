@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime, timezone
 
 import pytest
 
 from orchard.operators import users as U
 from orchard.operators import words as W
-from orchard.plans import users
+from orchard.plans import sales, users
 from orchard.sources import tables
 
 USERS = "line_no long, name struct<first:string,last:string>, posts array<struct<post:string>>, age int, isActive boolean, favoriteFruit string, balance string"
@@ -69,3 +70,18 @@ def test_mode_of_top_words_starts_from_counted_users(spark, small, monkeypatch):
     monkeypatch.delattr(W, "user_word_counts")
     found = users.mode_of_user_top_words(spark, small).collect()
     assert [(r.word, r.users, r.tie_rank) for r in found] == [("b", 1, 1), ("a", 1, 2), ("x", 1, 3)]
+
+
+@pytest.fixture()
+def lines(spark, out_dir):
+    at = datetime(2024, 1, 2, tzinfo=timezone.utc)
+    rows = [("7", "2024-01-01", "2.50", "2", "a.csv", 1, at), ("7", "2024-01-01", "2.50", "2", "a.csv", 1, at), ("7", "2023-11-01", "x", "1", "a.csv", 2, at)]
+    spark.createDataFrame(rows, tables.PRODUCT_SALES_SCHEMA).write.parquet(f"{out_dir}/product_sales.parquet")
+    return out_dir
+
+
+@pytest.mark.parametrize("query", [sales.dedupe_redelivered_sales])
+def test_lines_are_dealt_out_before_copies_are_sorted(spark, lines, query):
+    # A task would otherwise sort all lines of the file that it reads.
+    key = r"\[file_name#\d+, line_no#\d+\]"
+    assert re.search(rf"Aggregate {key}.*\n[\s:|]*\+- RepartitionByExpression {key}", _plan(query(spark, lines)))

@@ -80,7 +80,7 @@ def lines(spark, out_dir):
     return out_dir
 
 
-@pytest.mark.parametrize("query", [sales.dedupe_redelivered_sales])
+@pytest.mark.parametrize("query", [sales.dedupe_redelivered_sales, sales.deduplicated_revenue_by_product])
 def test_lines_are_dealt_out_before_copies_are_sorted(spark, lines, query):
     # A task would otherwise sort all lines of the file that it reads.
     key = r"\[file_name#\d+, line_no#\d+\]"

@@ -27,18 +27,16 @@ def demand_forecast(sales: DataFrame) -> DataFrame:
     days, ``test_forecast`` made without them, and ``next_forecast`` for the 28
     days that follow the last day of sale, made the same way from all rows.
 
-    Sales shrink to one row per product and day, then to one map of four-week
-    totals per product.  The map of all products' totals is one row."""
-    daily = sales.groupBy("product_id", "sale_date").agg(F.sum("quantity").alias("units"))
+    Sales shrink to one row of fixed size per product as they are read: its units in
+    each of the four-week periods in use.  All products' totals are one row."""
     last_day = sales.agg(F.max("sale_date")).scalar()
     period = F.floor(F.datediff(last_day, F.col("sale_date")) / DAYS).cast("int")
-    periods = daily.groupBy("product_id", period.alias("period")).agg(F.sum("units").alias("units"))
-    recent = F.when(F.col("period") <= PERIODS, F.struct("period", "units"))
-    by_product = periods.groupBy("product_id").agg(
-        F.map_from_entries(F.collect_list(recent)).alias("units"), F.max("period").alias("oldest")
-    )
-    all_products = periods.where(F.col("period") <= PERIODS).groupBy("period").agg(F.sum("units").alias("units"))
-    totals = all_products.agg(F.map_from_entries(F.collect_list(F.struct("period", "units")))).scalar()
+    sold = sales.select("product_id", "quantity", period.alias("period"))
+    units = [F.sum(F.when(F.col("period") == k, F.col("quantity"))) for k in range(PERIODS + 1)]
+    by_product = sold.groupBy("product_id").agg(F.array(*units).alias("units"), F.max("period").alias("oldest"))
+    # The totals read ``oldest``, too, so that they share the products' shuffle.
+    sums = [F.sum(F.col("units")[k]) for k in range(PERIODS + 1)]
+    totals = by_product.where("oldest >= 0").agg(F.array(*sums)).scalar()
     return by_product.where("oldest > 0").withColumn("totals", totals).select(
         "product_id",
         F.expr("coalesce(units[0], 0)").alias("test_units"),

@@ -85,3 +85,9 @@ def test_lines_are_dealt_out_before_copies_are_sorted(spark, lines, query):
     # A task would otherwise sort all lines of the file that it reads.
     key = r"\[file_name#\d+, line_no#\d+\]"
     assert re.search(rf"Aggregate {key}.*\n[\s:|]*\+- RepartitionByExpression {key}", _plan(query(spark, lines)))
+
+
+def test_forecast_keeps_one_row_per_product(spark, lines):
+    # Not one for each day on which a product sold.
+    keys = re.findall(r"Aggregate \[(product_id[^\]]*)\]", _plan(sales.product_demand_forecast(spark, lines)))
+    assert keys and all("," not in k for k in keys)

@@ -11,6 +11,7 @@ from orchard.operators import users as U
 from orchard.operators import words as W
 from orchard.plans import sales, users
 from orchard.sources import tables
+from orchard.streaming import sales as streams
 
 USERS = "line_no long, name struct<first:string,last:string>, posts array<struct<post:string>>, age int, isActive boolean, favoriteFruit string, balance string"
 
@@ -91,3 +92,14 @@ def test_forecast_keeps_one_row_per_product(spark, lines):
     # Not one for each day on which a product sold.
     keys = re.findall(r"Aggregate \[(product_id[^\]]*)\]", _plan(sales.product_demand_forecast(spark, lines)))
     assert keys and all("," not in k for k in keys)
+
+
+@pytest.mark.parametrize("job", [streams.validate_sales])
+def test_sales_streams_hold_no_lines_between_writes(spark, lines, monkeypatch, job):
+    held, frame = [], type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *a: held.append(df.columns) or persist(df, *a))
+    found = job(spark, f"{lines}/product_sales.parquet", f"{lines}/out")
+    assert {(r.product_id, r.line_no) for r in found.collect()} == {(7, 1)}
+    assert [r.reason for r in spark.read.parquet(f"{lines}/out/quarantine").collect()] == ["sale_price"]
+    assert not any("line_no" in columns for columns in held)

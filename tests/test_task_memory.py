@@ -94,7 +94,7 @@ def test_forecast_keeps_one_row_per_product(spark, lines):
     assert keys and all("," not in k for k in keys)
 
 
-@pytest.mark.parametrize("job", [streams.validate_sales])
+@pytest.mark.parametrize("job", [streams.validate_sales, streams.load_sales_files])
 def test_sales_streams_hold_no_lines_between_writes(spark, lines, monkeypatch, job):
     held, frame = [], type(spark.range(0))
     persist = frame.persist

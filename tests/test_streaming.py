@@ -196,3 +196,23 @@ def test_top_report_after_each_landing_day(spark, out_dir):
         0: [(1, 1, 10, 1), (2, 2, 9, 1)], 1: [(1, 1, 16, 1), (2, 2, 9, 1)], 2: [(1, 2, 9, 1), (2, 1, 8, 2)],
         4: [(1, 2, 18, 1), (2, 1, 8, 2)], 5: [(2, 2, 18, 1)],
     }
+
+
+def test_top_reports_rank_only_products_that_may_lead(spark, out_dir, monkeypatch):
+    """Products times landing days would be far more rows than sales lines."""
+    catalog = spark.createDataFrame([(n, str(n)) for n in range(40)], "product_id long, product_name string")
+    rows = [(str(n), "2024-01-01", f"{100 if n < 3 else 1}.00", "1", f"{d}", n, _day(d)) for d in range(0, 100, 5) for n in range(40)]
+    _land(spark, os.path.join(out_dir, "landing"), "part", [*rows, ("7", "2024-01-01", "5000.00", "1", "late", 1, _day(93))], 1_700_000_000)
+    ranked, rank = [], S.top_k_per_group
+
+    def counted(df, keys, *rest):
+        ranked.extend([df.count()] if keys == ["day"] else [])
+        return rank(df, keys, *rest)
+
+    monkeypatch.setattr(S, "top_k_per_group", counted)
+    found = S.top_product_reports(spark, os.path.join(out_dir, "landing"), os.path.join(out_dir, "out"), catalog, 2).collect()
+    leaders = {}
+    for r in sorted(found, key=lambda r: (r.report_date, r.rank)):
+        leaders.setdefault((r.report_date - _day(0).date()).days, []).append(r.product_id)
+    assert leaders == {d: [7, 0] if d >= 93 else [0, 1] for d in [*range(0, 100, 5), 93]}
+    assert len(ranked) == 1 and ranked[0] < 40 * 21 / 2

@@ -7,9 +7,10 @@ from datetime import datetime, timezone
 
 import pytest
 
+from orchard.operators import revenue
 from orchard.operators import users as U
 from orchard.operators import words as W
-from orchard.plans import sales, users
+from orchard.plans import jobs, sales, users
 from orchard.sources import tables
 from orchard.streaming import sales as streams
 
@@ -94,6 +95,21 @@ def test_forecast_keeps_one_row_per_product(spark, lines):
     assert keys and all("," not in k for k in keys)
 
 
+def test_whole_run_sums_only_leaders_by_day(spark, small, monkeypatch):
+    at = datetime(2024, 1, 2, tzinfo=timezone.utc)
+    rows = [(str(p), f"2024-01-0{d}", f"{p}.00", str(d), "a.csv", 10 * p + d, at) for p in range(1, 7) for d in (1, 2)]
+    spark.createDataFrame(rows, tables.PRODUCT_SALES_SCHEMA).write.parquet(f"{small}/product_sales.parquet")
+    spark.createDataFrame([(p, f"P{p}") for p in range(1, 7)], "product_id long, product_name string").write.parquet(f"{small}/products.parquet")
+    summed, by_day = [], revenue.revenue_by_product_day
+    monkeypatch.setattr(revenue, "revenue_by_product_day", lambda df: summed.append(df) or by_day(df))
+    jobs.run_all_reports(spark, small, f"{small}/out").collect()
+    assert [sorted(r.product_id for r in df.select("product_id").distinct().collect()) for df in summed] == [[4, 5, 6]]
+    found = spark.read.json(f"{small}/out/top_product_report").collect()
+    assert sorted((r.product_id, r.product_name, float(r.cumulative_revenue_amount), r.most_revenue_date) for r in found) == [
+        (p, f"P{p}", 3.0 * p, "2024-01-02") for p in (4, 5, 6)
+    ]
+
+
 @pytest.mark.parametrize("job", [streams.validate_sales, streams.load_sales_files])
 def test_sales_streams_hold_no_lines_between_writes(spark, lines, monkeypatch, job):
     held, frame = [], type(spark.range(0))

run_all_reports builds user profiles once

Symptom: run_all_reports counted every user's words twice.
Evidence: Sorting profiles by line runs all steps before it once to sample ranges and again to write. Two stages of about 30 task seconds each did the same work over 400,000 users.
Fix: Profiles are kept on the executors' disks until the user reports are written. The sort, the J-initial profiles and the summary read them from there, not from the JSON output.
Effect: at 1 GB of input CPU 1432 -> 1261 s, shuffle 1.02 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 3.40 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 92 -> 84 MB; at 6 GB of input CPU 8033 -> 5624 s, shuffle 6.54 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 33.01 -> 20.45 GB, longest task 38 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1824 -> 1195 s, shuffle 1.02 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 3.35 GB, longest task 40 -> 15 s, peak JVM execution memory of a task 92 -> 84 MB.

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -296,15 +297,20 @@ def write_reports(spark: SparkSession, users: DataFrame, sales: DataFrame, catal
     (new folders, failing if they exist).  A failing user report stops the run
     before the sales reports.  Returns ``report, rows`` counted from the outputs.
 
-    Posts are read for the profiles alone: the reports after them read those.  Sales are
-    summed by day only for the products written as leaders: a task that sums every
-    product by day holds nearly a row for each line it reads."""
+    Posts are read for the profiles alone, which stay on the executors' disks until the
+    user reports are written: a sort runs all steps before it twice, first to sample its
+    ranges, and the reports after the profiles read them, too.  Sales are summed by day
+    only for the products written as leaders: a task that sums every product by day holds
+    nearly a row for each line it reads."""
     path = {name: os.path.join(out, name) for name in REPORT_ORDER}
-    sinks.write_json_records(U.profiles(users), path["user_profiles"], order=["line_no"])
-    written = sinks.read_json_records(spark, path["user_profiles"], PROFILE_SCHEMA)
-    sinks.write_json_records(U.by_initial(written, ("J",)), path["profiles_by_initial"], order=["line_no"])
-    summary = U.user_summary(users, "documented", built=written)
-    sinks.write_json_records(sinks.nest_summary(summary).coalesce(1), path["user_summary"])
+    profiles = U.profiles(users).persist(StorageLevel.DISK_ONLY)
+    try:
+        sinks.write_json_records(profiles, path["user_profiles"], order=["line_no"])
+        sinks.write_json_records(U.by_initial(profiles, ("J",)), path["profiles_by_initial"], order=["line_no"])
+        summary = U.user_summary(users, "documented", built=profiles)
+        sinks.write_json_records(sinks.nest_summary(summary).coalesce(1), path["user_summary"])
+    finally:
+        profiles.unpersist()
 
     sinks.write_new_folder(revenue.top_products(sales, 3).coalesce(1), path["top_products"])
     leaders = sinks.read_json_records(spark, path["top_products"], TOP_PRODUCTS_SCHEMA).select("product_id")

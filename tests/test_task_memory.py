@@ -95,16 +95,43 @@ def test_forecast_keeps_one_row_per_product(spark, lines):
     assert keys and all("," not in k for k in keys)
 
 
-def test_whole_run_sums_only_leaders_by_day(spark, small, monkeypatch):
+@pytest.fixture()
+def shop(spark, small):
+    """``small`` with two days of sales of six products."""
     at = datetime(2024, 1, 2, tzinfo=timezone.utc)
     rows = [(str(p), f"2024-01-0{d}", f"{p}.00", str(d), "a.csv", 10 * p + d, at) for p in range(1, 7) for d in (1, 2)]
     spark.createDataFrame(rows, tables.PRODUCT_SALES_SCHEMA).write.parquet(f"{small}/product_sales.parquet")
     spark.createDataFrame([(p, f"P{p}") for p in range(1, 7)], "product_id long, product_name string").write.parquet(f"{small}/products.parquet")
+    return small
+
+
+def test_whole_run_builds_each_profile_once(spark, shop, monkeypatch):
+    # Users with the same line, without posts and without any value included.
+    built, profiles = spark.sparkContext.accumulator(0), U.profiles
+    stored = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(stored())
+
+    def counted(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(U, "profiles", lambda users: profiles(users).mapInArrow(counted, profiles(users).schema))
+    jobs.run_all_reports(spark, shop, f"{shop}/out").collect()
+    assert built.value == 5
+    found = spark.read.json(f"{shop}/out/user_profiles").collect()
+    assert sorted((r.line_no, r.full_name or "", r.post_count, *r.most_common_word_in_posts) for r in found) == [
+        (1, "A B", 3, "b", "a"), (2, "C D", 1), (3, "", 0), (4, "E F", 1, "x"), (4, "E F", 2, "x"),
+    ]
+    assert set(stored()) <= before
+
+
+def test_whole_run_sums_only_leaders_by_day(spark, shop, monkeypatch):
     summed, by_day = [], revenue.revenue_by_product_day
     monkeypatch.setattr(revenue, "revenue_by_product_day", lambda df: summed.append(df) or by_day(df))
-    jobs.run_all_reports(spark, small, f"{small}/out").collect()
+    jobs.run_all_reports(spark, shop, f"{shop}/out").collect()
     assert [sorted(r.product_id for r in df.select("product_id").distinct().collect()) for df in summed] == [[4, 5, 6]]
-    found = spark.read.json(f"{small}/out/top_product_report").collect()
+    found = spark.read.json(f"{shop}/out/top_product_report").collect()
     assert sorted((r.product_id, r.product_name, float(r.cumulative_revenue_amount), r.most_revenue_date) for r in found) == [
         (p, f"P{p}", 3.0 * p, "2024-01-02") for p in (4, 5, 6)
     ]

@@ -177,6 +177,28 @@ def test_lines_sent_again_after_other_files_load_once(spark, out_dir):
     assert spark.read.parquet(os.path.join(out_dir, "table", "quarantine")).count() == 1
 
 
+def test_file_load_reads_each_batch_three_times(spark, out_dir, monkeypatch):
+    """Once for its files, once for valid and once for rejected lines, also when files go on."""
+    read, stream = spark.sparkContext.accumulator(0), S.sales_stream
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(S, "sales_stream", lambda *a: stream(*a).mapInArrow(counted, stream(*a).schema))
+    # Lines without a file name or landing time load nothing, and don't count as a file's delivery.
+    first = [("a", 1, _day(0)), ("a", 1, _day(0)), (None, 1, _day(0)), ("n", 1, None)]
+    second = [("a", 1, _day(0)), ("a", 2, _day(0)), ("a", 3, _day(1)), (None, 2, _day(1)), ("n", 2, _day(1)), ("n", 3, None)]
+    for part in (first, second):
+        rows = spark.createDataFrame(part, "file_name string, line_no int, landed_at timestamp")
+        rows = rows.selectExpr("'7' AS product_id", "'2024-01-01' AS sale_date", "'1.00' AS sale_price", "'1' AS quantity", "*")
+        rows.write.mode("append").parquet(os.path.join(out_dir, "landing"))
+        loaded = S.load_sales_files(spark, os.path.join(out_dir, "landing"), os.path.join(out_dir, "table"))
+    assert sorted((r.file_name, r.line_no) for r in loaded.collect()) == [("a", 1), ("a", 2), ("n", 2)]
+    assert read.value == 3 * len(first + second)
+
+
 def test_top_report_after_each_landing_day(spark, out_dir):
     """A late line moves the best day, and a returned sale the lead."""
     catalog = spark.createDataFrame([(1, "Tea"), (2, "Rice"), (2, "Rice again")], "product_id long, product_name string")
